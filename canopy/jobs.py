@@ -8,10 +8,20 @@ example parameters come from ``canopy.plans.examples``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canopy.plans import examples, tools, views
-from canopy.plans.facts import Panel
+from canopy.config import CARBON_THRESHOLDS, FACT_CARBON, FACT_LOSS, FACT_PRIMARY
+from canopy.functions.names import clean_country
+from canopy.plans import (cleaning, examples, profiles, quality, rebuild, revisions, tools,
+                          views)
+from canopy.plans.facts import CARBON_VALUES, Panel
+from canopy.session import shared_dir
+from canopy.sources import sheets
+from canopy.sources.tables import TableStore
+from canopy.streaming import revisions as stream_revisions
 
 
 def _panel(spark: SparkSession, source_dir: str) -> Panel:
@@ -251,3 +261,281 @@ def global_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return tools.format_values(_panel(spark, source_dir).lf, year=examples.FORMAT_YEAR)
+
+
+# -------------------------------------------------------------------- cleaning
+
+def _raw_sheets(p: Panel) -> dict[str, DataFrame]:
+    return {"loss_sheet": p.loss_sheet, "primary_sheet": p.primary_sheet,
+            "carbon_sheet": p.carbon_sheet}
+
+
+def clean_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return cleaning.clean_names([p.loss_sheet, p.primary_sheet, p.carbon_sheet, p.revisions],
+                                p.aliases)
+
+
+def neg_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.neg_to_null(_panel(spark, source_dir).cf, CARBON_VALUES)
+
+
+def cap_at_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.cap_at_base(_panel(spark, source_dir).lf)
+
+
+def cap_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.cap_rate(_panel(spark, source_dir).lf)
+
+
+def dedup_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    sheet = _panel(spark, source_dir).loss_sheet
+    return cleaning.dedup_key(sheet, ["country", "subnational1", "subnational2", "threshold"])
+
+
+def dedup_row(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.dedup_row(_panel(spark, source_dir).loss_sheet)
+
+
+def snap_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.snap_tier(_panel(spark, source_dir).loss_sheet)
+
+
+def complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.complete_cases(_panel(spark, source_dir).lf)
+
+
+def filter_dict(spark: SparkSession, source_dir: str) -> DataFrame:
+    conditions = {"threshold": list(examples.FILTER_THRESHOLDS), "year": examples.FILTER_YEAR,
+                  "extent_2010_ha": None, "data_quality_flag": "VALID"}
+    return cleaning.filter_dict(_panel(spark, source_dir).lf, conditions)
+
+
+# ------------------------------------------------------------ builds and writes
+
+def store_for(spark: SparkSession, source_dir: str) -> TableStore:
+    """The table folder of one delivery folder, inside the shared warehouse."""
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/"))[-80:] or "root"
+    return TableStore(spark, shared_dir(spark, "warehouse/" + tag))
+
+
+def build_loss_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.build_loss_fact(store_for(spark, source_dir), _panel(spark, source_dir))
+
+
+def build_primary_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.build_primary_fact(store_for(spark, source_dir), _panel(spark, source_dir))
+
+
+def build_carbon_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.build_carbon_fact(store_for(spark, source_dir), _panel(spark, source_dir))
+
+
+def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.build_dim_location(store_for(spark, source_dir), _panel(spark, source_dir))
+
+
+def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.build_dim_time(store_for(spark, source_dir), _panel(spark, source_dir))
+
+
+def validate_wide_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.validate_wide_inputs(spark, source_dir)
+
+
+def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuild.full_rebuild(spark, store_for(spark, source_dir), source_dir)
+
+
+def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = store_for(spark, source_dir)
+    rebuild.full_rebuild(spark, store, source_dir)
+    return rebuild.read_run_log(spark, store)
+
+
+def country_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = store_for(spark, source_dir)
+    panel_df = profiles.country_panel(_panel(spark, source_dir).lf)
+    build = store.begin()
+    back = build.write("country_panel", panel_df, partition_by=["year"],
+                       sort_within=["year", "country"])
+    build.commit()
+    return back.select(*panel_df.columns)
+
+
+# ------------------------------------------------------------------- revisions
+
+def _fresh_loss_fact(spark: SparkSession, source_dir: str) -> tuple[str, str, Panel]:
+    store = store_for(spark, source_dir)
+    panel = _panel(spark, source_dir)
+    build = store.begin()
+    rebuild.write_loss_fact(build, panel)
+    build.commit()
+    return build.path(FACT_LOSS), build.root, panel
+
+
+def merge_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored_path, root, panel = _fresh_loss_fact(spark, source_dir)
+    revs = revisions.clean_revisions(panel.revisions, panel.aliases)
+    revisions.merge_into_stored(spark, stored_path, revs, root + "/loss_revisions_rejected")
+    return revisions.merged_view(spark.read.parquet(stored_path))
+
+
+def stream_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored_path, root, panel = _fresh_loss_fact(spark, source_dir)
+    stream = stream_revisions.revision_stream(spark, source_dir, "loss_revisions.parquet")
+    query = stream_revisions.start_revision_merge(
+        spark, stream, panel.aliases, stored_path, root + "/loss_revisions_rejected",
+        root + "/_revision_stream_checkpoint")
+    query.awaitTermination()
+    return revisions.merged_view(spark.read.parquet(stored_path))
+
+
+def revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    revs = clean_country(p.revisions, p.aliases)
+    return revisions.revision_batches(revs, p.lf)
+
+
+def check_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    merged = revisions.merge_lazily(p.lf, revisions.clean_revisions(p.revisions, p.aliases))
+    return quality.check_rate(merged)
+
+
+# ------------------------------------------------------------- profiles, health
+
+def _facts(p: Panel) -> dict[str, DataFrame]:
+    return {FACT_LOSS: p.lf, FACT_PRIMARY: p.pf, FACT_CARBON: p.cf}
+
+
+def profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.profile_wide({
+        s.name: (sheets.raw_sheet(spark, source_dir, s.name), s) for s in sheets.SHEETS.values()})
+
+
+def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    tables = {name: sheets.raw_sheet(spark, source_dir, name) for name in sheets.SHEETS}
+    tables.update(_facts(p))
+    return profiles.completeness(tables)
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.numeric_profile(
+        {name: sheets.raw_sheet(spark, source_dir, name) for name in sheets.SHEETS})
+
+
+def dup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return profiles.dup_keys({
+        "loss_sheet": (p.loss_sheet, "threshold"), "primary_sheet": (p.primary_sheet, None),
+        "carbon_sheet": (p.carbon_sheet, sheets.CARBON_SHEET.threshold_column)}, p.aliases)
+
+
+def null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    unit = ["country", "subnational1", "subnational2"]
+    return profiles.null_keys({
+        "loss_sheet": (sheets.raw_sheet(spark, source_dir, "loss_sheet"), unit + ["threshold"]),
+        "primary_sheet": (sheets.raw_sheet(spark, source_dir, "primary_sheet"), unit),
+        "carbon_sheet": (sheets.raw_sheet(spark, source_dir, "carbon_sheet"),
+                         unit + [sheets.CARBON_SHEET.threshold_column])})
+
+
+def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.table_stats(_facts(_panel(spark, source_dir)))
+
+
+def facts_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.facts_health(_facts(_panel(spark, source_dir)))
+
+
+def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.validate_export(_facts(_panel(spark, source_dir)))
+
+
+def transform_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    thr = sheets.CARBON_SHEET.threshold_column
+    inputs = {FACT_LOSS: p.loss_sheet, FACT_PRIMARY: p.primary_sheet,
+              FACT_CARBON: p.carbon_sheet.filter(F.col(thr).isin(list(CARBON_THRESHOLDS)))}
+    return profiles.transform_stats(_facts(p), inputs)
+
+
+def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return profiles.dataset_summary(_facts(p), p.members)
+
+
+def clean_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return profiles.clean_summary(_raw_sheets(p), p.aliases)
+
+
+def latest_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.latest_period(_facts(_panel(spark, source_dir)))
+
+
+def distinct_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.distinct_tiers(_facts(_panel(spark, source_dir)))
+
+
+def stats_adhoc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.stats_adhoc(_panel(spark, source_dir).lf, "tree_cover_loss_ha",
+                                ["year", "threshold"],
+                                {"threshold": list(examples.FILTER_THRESHOLDS)})
+
+
+def loss_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.rate_quantiles(_panel(spark, source_dir).lf)
+
+
+# --------------------------------------------------------------------- quality
+
+def quality_main(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_main(_panel(spark, source_dir).lf)
+
+
+def quality_sub(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.quality_sub(p.pf, p.members)
+
+
+def quality_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_flow(_panel(spark, source_dir).cf)
+
+
+def quality_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    checks = (quality.quality_main(p.lf).unionByName(quality.quality_sub(p.pf, p.members))
+              .unionByName(quality.quality_flow(p.cf)))
+    return quality.quality_overall(checks)
+
+
+def check_bounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.check_bounded(p.lf, p.pf)
+
+
+def check_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_negatives(_facts(_panel(spark, source_dir)))
+
+
+def non_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.non_members(p.pf, p.members)
+
+
+def invalid_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.invalid_tiers(p.lf, p.carbon_sheet, sheets.CARBON_SHEET.threshold_column)
+
+
+def orphans_sub(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.orphans(p.pf, p.lf)
+
+
+def orphans_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return quality.orphans(p.cf, p.lf)
