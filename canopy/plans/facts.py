@@ -377,18 +377,22 @@ def with_facts(body: str) -> str:
 LOSS_FACT_SQL = with_facts("SELECT * FROM lf")
 PRIMARY_FACT_SQL = with_facts("SELECT * FROM pf")
 CARBON_FACT_SQL = with_facts("SELECT * FROM cf")
-DIM_LOCATION_SQL = with_facts("""
+DIM_LOCATION_BODY = """
+dim_location AS (
 SELECT country, CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS subregion,
        coalesce(bool_or(flag), false) AS is_tropical, CAST(NULL AS VARCHAR) AS iso_code
 FROM (SELECT country, false AS flag FROM lf UNION ALL SELECT country, is_tropical FROM pf)
-GROUP BY country
-""")
-DIM_TIME_SQL = with_facts("""
+GROUP BY country)
+"""
+DIM_LOCATION_SQL = with_facts("WITH " + DIM_LOCATION_BODY + "SELECT * FROM dim_location")
+DIM_TIME_BODY = """
+dim_time AS (
 SELECT year,
        CASE WHEN year BETWEEN 2000 AND 2009 THEN '2000s' WHEN year BETWEEN 2010 AND 2019 THEN '2010s'
             WHEN year BETWEEN 2020 AND 2029 THEN '2020s' END AS decade,
        CASE WHEN year <= 2005 THEN 'Early 2000s' WHEN year <= 2010 THEN 'Late 2000s'
             WHEN year <= 2015 THEN 'Early 2010s' WHEN year <= 2020 THEN 'Late 2010s'
             ELSE 'Early 2020s' END AS period
-FROM (SELECT year FROM lf UNION SELECT year FROM pf UNION SELECT year FROM cf)
-""")
+FROM (SELECT year FROM lf UNION SELECT year FROM pf UNION SELECT year FROM cf))
+"""
+DIM_TIME_SQL = with_facts("WITH " + DIM_TIME_BODY + "SELECT * FROM dim_time")

@@ -295,3 +295,256 @@ def rate_quantiles(lf: DataFrame, threshold: int = config.DEFAULT_THRESHOLD,
         F.percentile_approx(rate, [float(q) for q in quantiles], int(accuracy)).alias("q"))
     names = ["p" + str(q).split(".")[1].ljust(2, "0") for q in quantiles]
     return agg.select("country", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# ------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _facts_sql(body: str) -> str:
+    from canopy.plans.facts import with_facts
+    return with_facts(body)
+
+
+_FACT_SOURCES = (("fact_tree_cover_loss", "lf", "tree_cover_loss_ha"),
+                 ("fact_primary_forest", "pf", "primary_forest_loss_ha"),
+                 ("fact_carbon", "cf", "carbon_emissions_mg_co2e"))
+
+TABLE_STATS_SQL = _facts_sql("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(DISTINCT country) AS countries, "
+    f"count(DISTINCT year) AS years FROM {v}" for t, v, _ in _FACT_SOURCES))
+
+FACTS_HEALTH_SQL = _facts_sql("WITH t AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {v}" for t, v, _ in _FACT_SOURCES) + """)
+SELECT table_name, rows, rows > 0 AS healthy, CASE WHEN rows > 0 THEN NULL ELSE 'empty' END AS issue
+FROM t
+UNION ALL
+SELECT 'all', CAST(sum(rows) AS BIGINT), count(*) FILTER (WHERE rows = 0) = 0,
+       CAST(count(*) FILTER (WHERE rows = 0) AS VARCHAR)
+FROM t""")
+
+VALIDATE_EXPORT_SQL = _facts_sql("""
+SELECT 'fact_tree_cover_loss' AS table_name, count(*) AS total_rows,
+       count(DISTINCT country) AS countries, count(DISTINCT year) AS years,
+       count(DISTINCT threshold) AS thresholds, CAST(NULL AS BIGINT) AS tropical_rows,
+       count(*) FILTER (WHERE tree_cover_loss_ha IS NULL) AS nulls,
+       CASE WHEN count(*) > 30000 THEN 'PASS' ELSE 'FAIL' END AS validation
+FROM lf
+UNION ALL
+SELECT 'fact_primary_forest', count(*), count(DISTINCT country), count(DISTINCT year), NULL,
+       count(*) FILTER (WHERE is_tropical), count(*) FILTER (WHERE primary_forest_loss_ha IS NULL),
+       CASE WHEN count(*) > 1500 THEN 'PASS' ELSE 'FAIL' END
+FROM pf
+UNION ALL
+SELECT 'fact_carbon', count(*), count(DISTINCT country), count(DISTINCT year),
+       count(DISTINCT threshold), NULL, count(*) FILTER (WHERE carbon_emissions_mg_co2e IS NULL),
+       CASE WHEN count(*) > 10000 THEN 'PASS' ELSE 'FAIL' END
+FROM cf""")
+
+TRANSFORM_STATS_SQL = _facts_sql("""
+SELECT 'fact_tree_cover_loss' AS table_name,
+       unnest(['input_rows', 'output_rows', 'unique_countries', 'unique_years', 'null_values',
+               'unique_thresholds']) AS stat,
+       unnest([(SELECT count(*) FROM loss_sheet), count(*), count(DISTINCT country),
+               count(DISTINCT year), count(*) FILTER (WHERE tree_cover_loss_ha IS NULL),
+               count(DISTINCT threshold)]) AS value
+FROM lf
+UNION ALL
+SELECT 'fact_primary_forest',
+       unnest(['input_rows', 'output_rows', 'unique_countries', 'unique_years', 'null_values',
+               'tropical_countries']),
+       unnest([(SELECT count(*) FROM primary_sheet), count(*), count(DISTINCT country),
+               count(DISTINCT year), count(*) FILTER (WHERE primary_forest_loss_ha IS NULL),
+               count(DISTINCT country) FILTER (WHERE is_tropical)])
+FROM pf
+UNION ALL
+SELECT 'fact_carbon',
+       unnest(['input_rows', 'output_rows', 'unique_countries', 'unique_years', 'null_values',
+               'sink_rows', 'source_rows', 'neutral_rows']),
+       unnest([(SELECT count(*) FROM carbon_sheet
+                WHERE umd_tree_cover_density_2000_threshold IN (30, 50, 75)),
+               count(*), count(DISTINCT country), count(DISTINCT year),
+               count(*) FILTER (WHERE carbon_emissions_mg_co2e IS NULL),
+               count(*) FILTER (WHERE carbon_flux_status = 'SINK'),
+               count(*) FILTER (WHERE carbon_flux_status = 'SOURCE'),
+               count(*) FILTER (WHERE carbon_flux_status = 'NEUTRAL')])
+FROM cf""")
+
+DATASET_SUMMARY_SQL = _facts_sql("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, min(year) AS min_year, max(year) AS max_year, "
+    f"count(DISTINCT country) AS countries, count(DISTINCT country) FILTER "
+    f"(WHERE country IN (SELECT country FROM member_list)) AS member_countries, "
+    f"array_to_string(list_sort(list(DISTINCT threshold) FILTER (WHERE threshold IS NOT NULL)), ',')"
+    f" AS thresholds FROM {v}" for t, v, _ in _FACT_SOURCES))
+
+LATEST_PERIOD_SQL = _facts_sql("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, max(year) AS latest_year, "
+    f"max(year) FILTER (WHERE {m} IS NOT NULL) AS latest_year_with_data FROM {v}"
+    for t, v, m in _FACT_SOURCES))
+
+DISTINCT_TIERS_SQL = _facts_sql("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, threshold, count(*) AS rows FROM {v} GROUP BY threshold"
+    for t, v, _ in _FACT_SOURCES))
+
+STATS_ADHOC_SQL = _facts_sql("""
+SELECT year, threshold, sum(tree_cover_loss_ha) AS sum_value, avg(tree_cover_loss_ha) AS avg_value,
+       max(tree_cover_loss_ha) AS max_value, min(tree_cover_loss_ha) AS min_value,
+       count(tree_cover_loss_ha) AS count_value, count(*) AS rows
+FROM lf WHERE threshold IN (30, 50) GROUP BY year, threshold""")
+
+COUNTRY_PANEL_SQL = _facts_sql("""
+WITH a AS (SELECT country, year, threshold, sum(tree_cover_loss_ha) AS tree_cover_loss_ha,
+                  sum(extent_2000_ha) AS extent_2000_ha, sum(extent_2010_ha) AS extent_2010_ha,
+                  sum(area_ha) AS area_ha, count(*) AS units
+           FROM lf GROUP BY country, year, threshold)
+SELECT *, CASE WHEN extent_2000_ha > 0 THEN tree_cover_loss_ha * 100.0 / extent_2000_ha END
+         AS loss_rate_pct,
+       CASE WHEN tree_cover_loss_ha IS NULL THEN NULL WHEN tree_cover_loss_ha = 0 THEN 'ZERO'
+            WHEN tree_cover_loss_ha < 0 THEN 'INVALID' ELSE 'VALID' END AS data_quality_flag
+FROM a""")
+
+
+def _sheet_columns():
+    from canopy.sources.sheets import SHEETS
+    return {name: [(f.name, f.dataType.simpleString()) for f in spec.schema.fields]
+            for name, spec in SHEETS.items()}
+
+
+def _null_list(cols) -> str:
+    return "[" + ", ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL)" for c in cols) + "]"
+
+
+def _names(cols) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+
+
+def _profile_wide_sql() -> str:
+    from canopy.sources.sheets import SHEETS
+    parts = []
+    for name, cols in _sheet_columns().items():
+        spec = SHEETS[name]
+        names = [c for c, _ in cols]
+        years = []
+        for c in names:
+            m = spec.year_pattern.match(c)
+            years.append(m.group(1) if m else "CAST(NULL AS INTEGER)")
+        parts.append(f"SELECT '{name}' AS table_name, unnest({_names(names)}) AS column_name, "
+                     f"unnest([{', '.join(years)}]) AS year, unnest({_null_list(names)}) AS nulls, "
+                     f"count(*) AS rows FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _null_keys_sql() -> str:
+    keys = {"loss_sheet": ["country", "subnational1", "subnational2", "threshold"],
+            "primary_sheet": ["country", "subnational1", "subnational2"],
+            "carbon_sheet": ["country", "subnational1", "subnational2",
+                             "umd_tree_cover_density_2000_threshold"]}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, unnest({_names(k)}) AS column_name, "
+        f"unnest({_null_list(k)}) AS nulls FROM {t}" for t, k in keys.items())
+
+
+def _numeric_profile_sql() -> str:
+    parts = []
+    for name, cols in _sheet_columns().items():
+        num = [(c, t) for c, t in cols if t in ("int", "double")][:10]
+        parts.append(
+            f"SELECT '{name}' AS table_name, unnest({_names([c for c, _ in num])}) AS column_name, "
+            f"unnest({_names([t for _, t in num])}) AS data_type, "
+            f"unnest({_null_list([c for c, _ in num])}) AS nulls, "
+            f"unnest([{', '.join(f'CAST(min({c}) AS DOUBLE)' for c, _ in num)}]) AS min_value, "
+            f"unnest([{', '.join(f'CAST(max({c}) AS DOUBLE)' for c, _ in num)}]) AS max_value, "
+            f"unnest([{', '.join(f'CAST(avg({c}) AS DOUBLE)' for c, _ in num)}]) AS mean_value "
+            f"FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_FACT_TYPES = {
+    "lf": [("country", "s"), ("subnational1", "s"), ("subnational2", "s"), ("year", "n"),
+           ("threshold", "n"), ("tree_cover_loss_ha", "n"), ("extent_2000_ha", "n"),
+           ("extent_2010_ha", "n"), ("gain_2000_2012_ha", "n"), ("area_ha", "n"),
+           ("loss_rate_pct", "n"), ("data_quality_flag", "s")],
+    "pf": [("country", "s"), ("subnational1", "s"), ("subnational2", "s"), ("year", "n"),
+           ("threshold", "n"), ("primary_forest_loss_ha", "n"), ("is_tropical", "b"),
+           ("loss_status", "s")],
+    "cf": [("country", "s"), ("subnational1", "s"), ("subnational2", "s"), ("year", "n"),
+           ("threshold", "n"), ("carbon_emissions_mg_co2e", "n"), ("carbon_emissions_annual_avg", "n"),
+           ("carbon_removals_annual_avg", "n"), ("carbon_net_flux_annual_avg", "n"),
+           ("carbon_density_mg_c_ha", "n"), ("carbon_flux_status", "s")],
+}
+
+
+def _completeness_row(table: str, source: str, cols, numeric) -> str:
+    nulls = " + ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL)" for c in cols)
+    nnum = " + ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL)" for c in numeric) or "0"
+    num_expr = (f"CASE WHEN count(*) * {len(numeric)} > 0 THEN 1.0 - ({nnum}) / "
+                f"(count(*) * {len(numeric)}) ELSE 0.0 END") if numeric else "1.0"
+    return (f"SELECT '{table}' AS table_name, CASE WHEN count(*) * {len(cols)} > 0 THEN "
+            f"1.0 - ({nulls}) / (count(*) * {len(cols)}) ELSE 0.0 END AS completeness_all, "
+            f"{num_expr} AS completeness_numeric FROM {source}")
+
+
+def _completeness_sql() -> str:
+    parts = [_completeness_row(name, name, [c for c, _ in cols],
+                               [c for c, t in cols if t in ("int", "double")])
+             for name, cols in _sheet_columns().items()]
+    for t, v, _ in _FACT_SOURCES:
+        cols = _FACT_TYPES[v]
+        parts.append(_completeness_row(t, v, [c for c, _ in cols], [c for c, k in cols if k == "n"]))
+    return "\nUNION ALL\n".join(parts)
+
+
+_CLEANED = "trim(coalesce(a.canonical, s.country), ' ')"
+
+
+def _dup_keys_sql() -> str:
+    sheets = (("loss_sheet", "threshold"), ("primary_sheet", None),
+              ("carbon_sheet", "umd_tree_cover_density_2000_threshold"))
+    parts = []
+    for name, thr in sheets:
+        t = thr if thr else "CAST(NULL AS INTEGER)"
+        parts.append(f"""
+SELECT '{name}' AS table_name, country, subnational1, subnational2, threshold, rows, distinct_rows
+FROM (
+  SELECT country, subnational1, subnational2, {t} AS threshold, count(*) AS rows
+  FROM (SELECT s.* REPLACE ({_CLEANED} AS country) FROM {name} s
+        LEFT JOIN name_aliases a ON s.country = a.alias)
+  GROUP BY ALL) r
+JOIN (
+  SELECT country, subnational1, subnational2, {t} AS threshold, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT s.* REPLACE ({_CLEANED} AS country) FROM {name} s
+        LEFT JOIN name_aliases a ON s.country = a.alias)
+  GROUP BY ALL) d
+USING (country, subnational1, subnational2, threshold)
+WHERE rows > 1""".replace("USING (country, subnational1, subnational2, threshold)",
+                          "ON r.country = d.country AND r.subnational1 = d.subnational1 AND "
+                          "r.subnational2 = d.subnational2 AND "
+                          "r.threshold IS NOT DISTINCT FROM d.threshold")
+                     .replace("SELECT '" + name + "' AS table_name, country, subnational1, "
+                              "subnational2, threshold,",
+                              "SELECT '" + name + "' AS table_name, r.country, r.subnational1, "
+                              "r.subnational2, r.threshold,"))
+    return "\nUNION ALL\n".join(parts)
+
+
+def _clean_summary_sql() -> str:
+    parts = []
+    for name in ("loss_sheet", "primary_sheet", "carbon_sheet"):
+        neg = ("count(*) FILTER (WHERE s.extent_2000_ha < 0)" if name == "loss_sheet"
+               else "CAST(0 AS BIGINT)")
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(DISTINCT s.country) AS raw_names, "
+            f"count(DISTINCT {_CLEANED}) AS clean_names, "
+            f"count(DISTINCT s.country) - count(DISTINCT {_CLEANED}) AS names_merged, "
+            f"count(*) FILTER (WHERE a.canonical IS NOT NULL) AS aliased_rows, "
+            f"count(*) FILTER (WHERE {_CLEANED} <> coalesce(a.canonical, s.country)) AS trimmed_rows, "
+            f"{neg} AS negatives_nulled, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows "
+            f"FROM {name} s LEFT JOIN name_aliases a ON s.country = a.alias")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_WIDE_SQL = _profile_wide_sql()
+NULL_KEYS_SQL = _null_keys_sql()
+NUMERIC_PROFILE_SQL = _numeric_profile_sql()
+COMPLETENESS_SQL = _facts_sql(_completeness_sql())
+DUP_KEYS_SQL = _dup_keys_sql()
+CLEAN_SUMMARY_SQL = _clean_summary_sql()
