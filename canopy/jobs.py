@@ -28,6 +28,16 @@ def _panel(spark: SparkSession, source_dir: str) -> Panel:
     return Panel(spark, source_dir)
 
 
+def _at_latest(spark: SparkSession, source_dir: str) -> tuple[Panel, int | None]:
+    """The panel and its default year (the latest loss-fact year).
+
+    Knowing the year when the plan is built lets the single-year jobs unpivot
+    only that year's columns instead of all of them.
+    """
+    p = _panel(spark, source_dir)
+    return p, p.latest_loss_year
+
+
 # ---------------------------------------------------------------------- views
 
 def view_sub_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,18 +75,18 @@ def view_scan_limit(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- lookups
 
 def lookup_point(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.lookup_point(_panel(spark, source_dir).lf, examples.COUNTRY,
-                              include_extent=True)
+    p, y = _at_latest(spark, source_dir)
+    return tools.lookup_point(p.loss_fact([y]), examples.COUNTRY, year=y, include_extent=True)
 
 
 def lookup_sub(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.lookup_sub(p.pf, p.members, p.lf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.lookup_sub(p.primary_fact([y]), p.members, p.lf, examples.COUNTRY, year=y)
 
 
 def lookup_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.lookup_flow(p.cf, p.lf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.lookup_flow(p.carbon_fact([y]), p.lf, examples.COUNTRY, year=y)
 
 
 # ---------------------------------------------------------------------- trends
@@ -104,18 +114,19 @@ def trend_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- comparisons
 
 def compare_entities(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.compare_entities(p.lf, p.pf, p.cf, examples.COUNTRIES)
+    p, y = _at_latest(spark, source_dir)
+    return tools.compare_entities(p.loss_fact([y]), p.pf, p.cf, examples.COUNTRIES, year=y)
 
 
 def compare_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.compare_ratio(tools.compare_entities(p.lf, p.pf, p.cf, examples.COUNTRIES))
+    p, y = _at_latest(spark, source_dir)
+    return tools.compare_ratio(tools.compare_entities(p.loss_fact([y]), p.pf, p.cf,
+                                                      examples.COUNTRIES, year=y))
 
 
 def compare_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.compare_all(p.lf, p.pf, p.cf, examples.COUNTRIES)
+    p, y = _at_latest(spark, source_dir)
+    return tools.compare_all(p.lf, p.pf, p.cf, examples.COUNTRIES, year=y)
 
 
 def compare_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +134,8 @@ def compare_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.compare_tiers(_panel(spark, source_dir).lf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.compare_tiers(p.loss_fact([y]), examples.COUNTRY, year=y)
 
 
 def tier_spread_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,36 +145,38 @@ def tier_spread_all(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- rankings
 
 def rank_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.rank_value(_panel(spark, source_dir).lf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_value(p.loss_fact([y]), year=y)
 
 
 def rank_value_bottom(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.rank_value(_panel(spark, source_dir).lf, ascending=True)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_value(p.loss_fact([y]), year=y, ascending=True)
 
 
 def rank_value_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.rank_value_members(p.lf, p.pf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_value_members(p.loss_fact([y]), p.pf, year=y)
 
 
 def rank_sub(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.rank_sub(p.pf, p.lf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_sub(p.primary_fact([y]), p.lf, year=y)
 
 
 def rank_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.rank_flow(p.cf, p.lf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_flow(p.carbon_fact([y]), p.lf, year=y)
 
 
 def rank_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.rank_intensity(p.lf, p.cf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_intensity(p.loss_fact([y]), p.carbon_fact([y]), year=y)
 
 
 def rank_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.rank_share(p.lf, p.pf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_share(p.loss_fact([y]), p.primary_fact([y]), year=y)
 
 
 def rank_cumulative(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,13 +195,13 @@ def rank_units_within_country(spark: SparkSession, source_dir: str) -> DataFrame
 # ------------------------------------------------------- shares and intensities
 
 def share_point(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.share_point(p.lf, p.pf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.share_point(p.loss_fact([y]), p.primary_fact([y]), examples.COUNTRY, year=y)
 
 
 def share_top20(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.share_top20(p.lf, p.pf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.share_top20(p.loss_fact([y]), p.primary_fact([y]), year=y)
 
 
 def share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,18 +215,19 @@ def share_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def share_above(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.share_above(p.lf, p.pf, limit=examples.SHARE_LIMIT)
+    p, y = _at_latest(spark, source_dir)
+    return tools.share_above(p.loss_fact([y]), p.primary_fact([y]), year=y,
+                             limit=examples.SHARE_LIMIT)
 
 
 def intensity_point(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.intensity_point(p.lf, p.cf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.intensity_point(p.loss_fact([y]), p.carbon_fact([y]), examples.COUNTRY, year=y)
 
 
 def intensity_top20(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.intensity_top20(p.lf, p.cf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.intensity_top20(p.loss_fact([y]), p.carbon_fact([y]), year=y)
 
 
 def intensity_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,8 +236,8 @@ def intensity_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_value_low_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.high_value_low_flow(p.lf, p.cf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.high_value_low_flow(p.loss_fact([y]), p.carbon_fact([y]), year=y)
 
 
 def flow_non_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,8 +258,9 @@ def list_members(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- global figures
 
 def aggregate_global(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.aggregate_global(p.lf, p.pf, p.cf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.aggregate_global(p.loss_fact([y]), p.primary_fact([y]), p.carbon_fact([y]),
+                                  year=y)
 
 
 def global_top_periods(spark: SparkSession, source_dir: str) -> DataFrame:

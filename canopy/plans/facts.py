@@ -66,6 +66,26 @@ def _year_columns(df: DataFrame, spec: SheetSpec) -> dict[int, str]:
     return {y: spec.year_column(y) for y in sheets.present_years(df, spec)}
 
 
+def _distinct_wide(df: DataFrame, spec: SheetSpec, ids, years=None) -> DataFrame:
+    """Cleaned wide rows without exact repeats, keeping only the needed year columns.
+
+    Identical wide rows unpivot into identical long rows, which count once
+    anyway; folding them here (a partial aggregate on every task, then one
+    shuffle of wide rows) keeps repeated copies from being expanded once per
+    year column, and spreads a sheet stored in few large row groups over all
+    tasks before the expansion.  With a single year column there is nothing
+    to expand, and the extra stage is skipped.
+    """
+    columns = _year_columns(df, spec)
+    if years is not None:
+        keep = set(int(y) for y in years)
+        columns = {y: c for y, c in columns.items() if y in keep} or columns
+    narrowed = df.select(*ids, *columns.values())
+    if len(columns) <= 1:
+        return narrowed
+    return narrowed.dropDuplicates()
+
+
 def member_lookup(members: DataFrame) -> DataFrame:
     """Member names with a marker column, one row per name."""
     return members.select(F.col("country").alias("__member")).dropDuplicates()
@@ -88,7 +108,8 @@ def loss_rows(sheet: DataFrame, aliases: DataFrame, years=None) -> DataFrame:
                        F.when(F.col("extent_2000_ha") < 0, labels.null_double())
                         .otherwise(F.col("extent_2000_ha")))
     ids = UNIT + ["threshold", "extent_2000_ha", "extent_2010_ha", "gain_2000_2012_ha", "area_ha"]
-    return unpivot_years(df, _year_columns(df, LOSS_SHEET), ids, "tree_cover_loss_ha", years)
+    return unpivot_years(_distinct_wide(df, LOSS_SHEET, ids, years), _year_columns(df, LOSS_SHEET),
+                         ids, "tree_cover_loss_ha", years)
 
 
 def finish_loss(resolved: DataFrame) -> DataFrame:
@@ -112,8 +133,9 @@ def build_loss(sheet: DataFrame, aliases: DataFrame, years=None) -> tuple[DataFr
 def primary_rows(sheet: DataFrame, aliases: DataFrame, members: DataFrame,
                  years=None) -> DataFrame:
     df = mark_members(_with_declared(clean_country(sheet, aliases), PRIMARY_SHEET), members)
-    return unpivot_years(df, _year_columns(df, PRIMARY_SHEET), UNIT + ["is_tropical"],
-                         "primary_forest_loss_ha", years)
+    ids = UNIT + ["is_tropical"]
+    return unpivot_years(_distinct_wide(df, PRIMARY_SHEET, ids, years),
+                         _year_columns(df, PRIMARY_SHEET), ids, "primary_forest_loss_ha", years)
 
 
 def build_primary(sheet: DataFrame, aliases: DataFrame, members: DataFrame,
@@ -144,7 +166,8 @@ def carbon_rows(sheet: DataFrame, aliases: DataFrame, years=None) -> DataFrame:
     df = clean_country(df, aliases).withColumnRenamed(thr, "threshold")
     df = df.withColumnsRenamed(CARBON_RENAMES)
     ids = UNIT + ["threshold"] + list(CARBON_RENAMES.values())
-    return unpivot_years(df, _year_columns(df, CARBON_SHEET), ids, "carbon_emissions_mg_co2e", years)
+    return unpivot_years(_distinct_wide(df, CARBON_SHEET, ids, years),
+                         _year_columns(df, CARBON_SHEET), ids, "carbon_emissions_mg_co2e", years)
 
 
 def build_carbon(sheet: DataFrame, aliases: DataFrame, years=None) -> tuple[DataFrame, DataFrame]:
@@ -243,6 +266,37 @@ class Panel:
     def lf(self) -> DataFrame:
         return self._loss[0]
 
+    def loss_fact(self, years=None) -> DataFrame:
+        """The loss fact, restricted to ``years`` by reading only their columns."""
+        if years is None:
+            return self.lf
+        return build_loss(self.loss_sheet, self.aliases, sorted(set(years)))[0]
+
+    def primary_fact(self, years=None) -> DataFrame:
+        if years is None:
+            return self.pf
+        return build_primary(self.primary_sheet, self.aliases, self.members,
+                             sorted(set(years)))[0]
+
+    def carbon_fact(self, years=None) -> DataFrame:
+        if years is None:
+            return self.cf
+        return build_carbon(self.carbon_sheet, self.aliases, sorted(set(years)))[0]
+
+    @cached_property
+    def latest_loss_year(self) -> int | None:
+        """The largest year of the loss fact, found without building every year.
+
+        The loss fact has a row for year y exactly when the one-year fact of y
+        is non-empty, so the newest year column is probed first (one column
+        unpivoted, a limit-1 job) and older ones only if it is empty.  The
+        default year of the tools; returns None for an empty fact.
+        """
+        for year in sorted(sheets.present_years(self.loss_sheet, LOSS_SHEET), reverse=True):
+            if not self.loss_fact([year]).isEmpty():
+                return year
+        return None
+
     @property
     def pf(self) -> DataFrame:
         return self._primary[0]

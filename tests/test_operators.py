@@ -33,6 +33,8 @@ def test_unpivot_keeps_nulls_and_takes_year_from_name(spark):
     assert long.schema["year"].dataType == T.IntegerType()
     only = unpivot_years(wide, cols, ["country", "threshold"], "v", years=[2003])
     assert sorted(r.v for r in only.collect()) == [3.0, 5.0]
+    none = unpivot_years(wide, cols, ["country", "threshold"], "v", years=[1999])
+    assert none.count() == 0 and none.columns == ["country", "threshold", "year", "v"]
 
 
 def test_unpivot_without_year_columns_fails(spark):
