@@ -385,7 +385,7 @@ def _fresh_loss_fact(spark: SparkSession, source_dir: str) -> tuple[str, str, Pa
     store = store_for(spark, source_dir)
     panel = _panel(spark, source_dir)
     build = store.begin()
-    rebuild.write_loss_fact(build, panel)
+    rebuild.write_loss_fact(build, panel, quarantine=False)
     build.commit()
     return build.path(FACT_LOSS), build.root, panel
 
