@@ -1,4 +1,7 @@
-"""Operators on small frames built here, with the edge cases the data may lack."""
+"""Operators on small frames built here, with the edge cases the data may lack.
+
+The countries, units and figures in these frames are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Tools and views on small panels built here: ties, NULLs, gaps, empty results."""
+"""Tools and views on small panels built here: ties, NULLs, gaps, empty results.
+
+The countries, units and figures in these frames are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
