@@ -18,6 +18,7 @@ from canopy.functions.names import clean_country
 from canopy.plans import (cleaning, examples, profiles, quality, rebuild, revisions, tools,
                           views)
 from canopy.plans.facts import CARBON_VALUES, Panel
+from canopy.plans.sql import LOSS_BY_COUNTRY_ARGS, LOSS_BY_COUNTRY_STATEMENT, panel_sql
 from canopy.session import shared_dir
 from canopy.sources import sheets
 from canopy.sources.tables import TableStore
@@ -555,3 +556,10 @@ def orphans_sub(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphans_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _panel(spark, source_dir)
     return quality.orphans(p.cf, p.lf)
+
+
+# ------------------------------------------------------------------------- SQL
+
+def param_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country loss over 2010-2020 at threshold 30, asked as parameterised SQL."""
+    return panel_sql(_panel(spark, source_dir), LOSS_BY_COUNTRY_STATEMENT, LOSS_BY_COUNTRY_ARGS)

@@ -115,3 +115,13 @@ def test_tier_spread_skips_missing_thresholds(spark):
     rows = {r.country: r for r in tools.tier_spread_all(lf).collect()}
     assert set(rows) == {"A"}
     assert (rows["A"].spread, rows["A"].tiers, rows["A"].spread_percent) == (6.0, 2, 60.0)
+
+
+def test_panel_sql_binds_parameters(spark):
+    from canopy.plans.facts import Panel
+    from canopy.plans.sql import panel_sql
+    from tests.support import data_dir
+    panel = Panel(spark, data_dir("sf0.001"))
+    text = "SELECT count(*) AS n FROM fact_tree_cover_loss WHERE country = :c AND year = :y"
+    hostile = "x' OR '1'='1"   # made up for the test: must be bound as a value, not SQL
+    assert panel_sql(panel, text, {"c": hostile, "y": 2020}).first().n == 0
