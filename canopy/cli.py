@@ -1,7 +1,7 @@
 """Run one job from the command line and write its answer as Parquet.
 
-    spark-submit -m canopy.cli JOB SOURCE_DIR OUTPUT_DIR
-    python -m canopy.cli JOB SOURCE_DIR OUTPUT_DIR   (local session)
+    python -m canopy.cli JOB SOURCE_DIR OUTPUT_DIR [--master local[8]]
+    spark-submit --py-files canopy.zip canopy/cli.py JOB SOURCE_DIR OUTPUT_DIR
 
 JOB is a function name of ``canopy.jobs`` (for example rank_value,
 full_rebuild, merge_loss_revisions); SOURCE_DIR holds the delivered tables.
