@@ -120,3 +120,20 @@ def test_profile_matches_pandas(spark):
         assert mine.loc[col, "nulls"] == sheet[col].isna().sum()
     assert mine.loc["gfw_forest_carbon_gross_emissions_2007_mg_co2e", "year"] == 2007
     assert pd.isna(mine.loc["avg_gfw_aboveground_carbon_stocks_2000_mg_c_ha", "year"])
+
+
+def test_stored_panel_answers_like_the_sheets_and_prunes_years(spark, tmp_path):
+    from canopy.plans import tools
+    from canopy.plans.stored import StoredPanel
+    source = data_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    rebuild.full_rebuild(spark, store, source)
+    stored, lazy = StoredPanel(spark, store, source), Panel(spark, source)
+    for year in (2005, 2020):
+        a = tools.rank_value(stored.lf, year=year, n=20).collect()
+        b = tools.rank_value(lazy.lf, year=year, n=20).collect()
+        assert [tuple(r) for r in a] == [tuple(r) for r in b]
+    plan = tools.rank_value(stored.lf, year=2020)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    assert sorted(map(tuple, tools.share_pairs(stored.lf, stored.pf).collect()), key=str) == \
+        sorted(map(tuple, tools.share_pairs(lazy.lf, lazy.pf).collect()), key=str)
