@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.llm import byte_bpe, fingerprints, near_copies, token_files
+from canopy.llm import byte_bpe, fingerprints, near_copies, token_files, vector_copies
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose word shingles agree to 85 percent, and keep the first of each."""
     return near_copies.near_copies(_table(spark, source_dir, "documents"))
+
+
+def near_copy_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link embeddings of one label whose cosine is 0.93 or more, and keep one of each group."""
+    return vector_copies.vector_copies(_table(spark, source_dir, "embeddings"))
