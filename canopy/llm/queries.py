@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.llm import byte_bpe, fingerprints, near_copies, token_files, vector_copies
+from canopy.llm import (byte_bpe, fingerprints, languages, mixing, near_copies, page_text, passages,
+                        quality, token_files, vector_copies)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,29 @@ def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link embeddings of one label whose cosine is 0.93 or more, and keep one of each group."""
     return vector_copies.vector_copies(_table(spark, source_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the language of every document; a quarter of them teaches nothing."""
+    return languages.identify_held_out(_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the quality of every document; a fifth of the labels teaches nothing."""
+    return quality.score_held_out(_table(spark, source_dir, "documents"),
+                                  _table(spark, source_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(_table(spark, source_dir, "pages"))
+
+
+def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document to use so that each domain has its share of the tokens."""
+    return mixing.mix(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove from every document the passages of 100 bytes or more that occur earlier."""
+    return passages.measure_repeats(_table(spark, source_dir, "documents"))
