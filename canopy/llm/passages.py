@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.blocks import block_count, into_blocks, pack, texts_of, unpack
@@ -255,6 +255,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
+def as_text(kept: str) -> Column:
+    """The bytes left as text, without the stray bytes of characters that were cut in two."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def measure_repeats(docs: DataFrame) -> DataFrame:
     """What the removal leaves of each document, as sizes and a digest."""
     lengths = F.transform("removed", lambda s: s["end"] - s["start"])
