@@ -45,6 +45,11 @@ class Substrings:
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
+    def all_of(self, length: int) -> np.ndarray:
+        """Unmixed hashes, good in their high bits, of all substrings of one length."""
+        n = len(self.sums) - length
+        return (self.sums[length:] - self.sums[:n]) * self.back[:n]
+
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     """For each UTF-8 text the sorted distinct hashes of its word shingles.
@@ -74,7 +79,7 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     return sets
 
 
-def in_slices(texts: list[bytes], most: int = 1 << 20):
+def in_slices(texts: list[bytes], most: int = 1 << 17):
     """Runs of neighbouring texts of about `most` bytes, so that arrays stay small."""
     run, size = [], 0
     for text in texts:

@@ -3,16 +3,17 @@
 A byte goes if a string of 100 bytes around it also starts earlier: in a document with a
 smaller id, or further ahead in the same one. The work has two steps.
 
-First, each string of 100 bytes is led by the smallest hash among its 32-byte pieces, its
+First, each string of 100 bytes is led by the smallest hash among its 64-byte pieces, its
 anchor. Equal strings have equal anchors, so neighbouring strings under one anchor travel
 as a single record with a hash of all their bytes. A record seen before is removed whole,
 and one whose anchor is met nowhere else stays; most text is settled so.
 
 What is left are records that share an anchor but not all bytes, such as the edges of a
-copied passage. Their texts are gathered by anchor, sorted in shards and turned into
-Burrows-Wheeler transforms. These are merged by interleave refinement: each pass orders
-all suffixes by one byte more, moving only shard numbers, and marks where neighbours begin
-to differ. After 100 passes each run without such a mark is a repeated string.
+copied passage. Their texts are gathered by anchor, with a short mark in place of the anchor
+itself, sorted in shards and turned into Burrows-Wheeler transforms. These are merged by
+interleave refinement: each pass orders all suffixes by two bytes more, moving only shard
+numbers, and marks where neighbours begin to differ. After the passes that a whole string
+takes, each run without such a mark is a repeated string.
 
 Defined cases: NULL and empty texts, and those under 100 bytes, lose nothing; a removal may
 cut a character in two, so the rest is returned as bytes; of equal ids either may count as
@@ -27,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.blocks import block_count, into_blocks, pack, texts_of, unpack
-from canopy.llm.hashing import Substrings, in_slices
+from canopy.llm.hashing import Substrings, in_slices, mix
 
-LENGTH, PIECE = 100, 32
+LENGTH, PIECE = 100, 64
 PLACE = np.uint64((1 << 30) - 1)
-SHARD = 2048
+SHARD = 4096
+#: Bytes that UTF-8 never uses: the end of a text, and the digits of the marks of anchors.
+END, DIGITS, MARK = b"\xff", bytes([0xC0, 0xC1, *range(0xF5, 0xFF)]), 6
 KEEP, REMOVE, COMPARE = 0, 1, 2
 
 
@@ -52,11 +55,11 @@ def records(texts: list[bytes]) -> dict[str, np.ndarray]:
     n = len(data) - LENGTH + 1
     if n < 1:
         return {k: np.zeros(0, t) for k, t in (("text", np.int64), ("start", np.int64), (
-            "count", np.int64), ("anchor", np.uint64), ("content", np.uint64))}
+            "count", np.int64), ("lead", np.int64), ("anchor", np.uint64), ("content", np.uint64))}
     substrings = Substrings(data)
-    at = np.arange(len(data) - PIECE + 1)
-    pieces = substrings.hash(at, at + PIECE)
-    lead = (_smallest((pieces & ~PLACE) | at.astype(np.uint64), LENGTH - PIECE + 1)
+    pieces = substrings.all_of(PIECE)
+    at = np.arange(len(pieces), dtype=np.uint64)
+    lead = (_smallest((pieces & ~PLACE) | at, LENGTH - PIECE + 1)
             & PLACE).astype(np.int64)
     inside = np.ones(n, bool)
     for end in ends[:-1]:
@@ -66,7 +69,7 @@ def records(texts: list[bytes]) -> dict[str, np.ndarray]:
     first, count = first[inside[first]], count[inside[first]]
     text = np.searchsorted(ends, first, side="right")
     return {"text": text, "start": first - (ends - lengths)[text], "count": count,
-            "anchor": pieces[lead[first]],
+            "lead": lead[first] - first, "anchor": mix(pieces[lead[first]]),
             "content": substrings.hash(first, first + count + LENGTH - 1)}
 
 
@@ -113,40 +116,45 @@ def judge(table: pa.Table) -> list[np.ndarray]:
     return np.split(verdict, np.cumsum([s.num_rows for s in sent])[:-1])
 
 
-def _sorted_rotations(codes: np.ndarray) -> np.ndarray:
-    """Order of all rotations of a shard by at least their first 100 characters."""
+def _sorted_rotations(codes: np.ndarray, length: int) -> np.ndarray:
+    """Order of all rotations of a shard by at least their first `length` bytes."""
     rank, step = codes.astype(np.int64), 1
-    while True:
-        pair = rank * (rank.max() + 1) + np.roll(rank, -step)
-        order = np.argsort(pair, kind="stable")
-        step *= 2
-        if step >= LENGTH:
-            return order
-        rank = np.empty(len(codes), np.int64)
-        rank[order] = np.r_[0, np.cumsum(pair[order][1:] != pair[order][:-1])]
-
-
-def equal_strings(pieces: list[bytes]) -> np.ndarray:
+    while step < 4:
+        rank, step = (rank << 8 * step) | np.roll(rank, -step), 2 * step
+    order = np.argsort(rank, kind="stable")
+    while step < length:
+        number = np.empty(len(codes), np.int64)
+        number[order] = np.r_[0, np.cumsum(rank[order][1:] != rank[order][:-1])]
+        if number[order[-1]] == len(codes) - 1:
+            break
+        rank, step = (number << 32) | np.roll(number, -step), 2 * step
+        order = np.argsort(rank, kind="stable")
+    return order
+
+
+def equal_strings(pieces: list[bytes], length: int) -> np.ndarray:
     """A number for each position of the pieces, one end mark after each piece included:
-    equal where the next 100 bytes are equal."""
+    equal where the next `length` bytes, an even number, are equal."""
     transforms, places, before = [], [], 0
     for at in range(0, len(pieces), SHARD):
-        codes = np.concatenate([np.r_[np.frombuffer(p, np.uint8).astype(np.uint16) + 1, 0]
-                                for p in pieces[at: at + SHARD]]).astype(np.uint16)
-        order = _sorted_rotations(codes)
-        transforms.append(codes[order - 1])
+        codes = np.frombuffer(END.join(pieces[at: at + SHARD]) + END, np.uint8)
+        order = _sorted_rotations(codes, length)
+        transforms.append(codes[order - 2].astype(np.uint16) << 8 | codes[order - 1])
         places.append(order + before)
         before += len(codes)
-    shard = np.repeat(np.arange(len(places), dtype=np.uint16), [len(p) for p in places])
+    shard = np.repeat(np.arange(len(places), dtype=np.uint8 if len(places) < 256 else np.uint16),
+                      [len(p) for p in places])
     transform, place = np.concatenate(transforms), np.concatenate(places)
     group = np.zeros(len(shard), np.int32)
-    before_byte = np.empty_like(transform)
-    for _ in range(LENGTH):
-        before_byte[np.argsort(shard, kind="stable")] = transform
-        order = np.argsort(before_byte, kind="stable")
-        byte, group, shard = before_byte[order], group[order], shard[order]
-        group = np.r_[0, np.cumsum((byte[1:] != byte[:-1]) | (group[1:] != group[:-1]))
-                      ].astype(np.int32)
+    before_two = np.empty_like(transform)
+    for _ in range(length // 2):
+        before_two[np.argsort(shard, kind="stable")] = transform
+        order = np.argsort(before_two, kind="stable")
+        two, group, shard = before_two[order], group[order], shard[order]
+        new = np.empty(len(order), np.int32)
+        new[0] = 0
+        np.cumsum((two[1:] != two[:-1]) | (group[1:] != group[:-1]), out=new[1:])
+        group = new
     out = np.empty(len(shard), np.int32)
     out[place] = group[np.argsort(shard, kind="stable")]
     return out
@@ -154,20 +162,23 @@ def equal_strings(pieces: list[bytes]) -> np.ndarray:
 
 def compare(table: pa.Table) -> list[np.ndarray]:
     """For each block's pieces in turn, whether the string at each start occurred earlier."""
-    sent = [unpack(blob.as_py()) for blob in table["sent"]]
-    pieces = [p for s in sent for p in s["piece"].to_pylist()]
-    doc, start = (np.concatenate([s[c].to_numpy() for s in sent]) for c in ("doc", "start"))
+    sent = pa.concat_tables([unpack(blob.as_py()) for blob in table["sent"]])
+    anchor, doc, start, count = (sent[c].to_numpy() for c in ("anchor", "doc", "start", "count"))
+    marks, mark = np.unique(anchor, return_inverse=True)
+    digits = np.frombuffer(DIGITS, np.uint8)[
+        np.arange(len(marks))[:, None] // len(DIGITS) ** np.arange(MARK) % len(DIGITS)].tobytes()
+    pieces = [left + digits[m * MARK: (m + 1) * MARK] + right for left, m, right in zip(
+        sent["left"].to_pylist(), mark.tolist(), sent["right"].to_pylist())]
+    group = equal_strings(pieces, LENGTH - PIECE + MARK)
     sizes = np.array([len(p) + 1 for p in pieces])
-    owner = np.repeat(np.arange(len(pieces)), sizes)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = np.flatnonzero(offset + LENGTH < sizes[owner])
-    group, owner, offset = equal_strings(pieces)[whole], owner[whole], offset[whole]
+    owner = np.repeat(np.arange(len(pieces)), count)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    group = group[(np.cumsum(sizes) - sizes)[owner] + offset]
     order = np.lexsort((start[owner] + offset, doc[owner], group))
     later = np.zeros(len(order), bool)
     later[order[1:]] = group[order][1:] == group[order][:-1]
-    counts = [int((np.array([len(p) for p in s["piece"].to_pylist()]) - LENGTH + 1).sum())
-              for s in sent]
-    return np.split(later, np.cumsum(counts)[:-1])
+    rows = np.cumsum([unpack(blob.as_py()).num_rows for blob in table["sent"]])
+    return np.split(later, np.cumsum(count)[rows - 1][:-1])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -202,10 +213,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def ask_again(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         b = Block(table, parts)
         rows = b.compared(b.verdicts(received(answers, 1)))
-        piece = lambda r: b.texts[b.text[r]][b.start[r]: b.start[r] + b.count[r] + LENGTH - 1]
+        lead, end = b.start + b.lead, b.start + b.count + LENGTH - 1
         return letters(key, rows, lambda rows: pack(
-            piece=pa.array([piece(r) for r in rows], pa.binary()),
-            doc=pa.array(b.doc[b.text[rows]]), start=pa.array(b.start[rows].astype(np.int32))))
+            left=pa.array([b.texts[b.text[r]][b.start[r]: lead[r]] for r in rows], pa.binary()),
+            right=pa.array([b.texts[b.text[r]][lead[r] + PIECE: end[r]] for r in rows],
+                           pa.binary()),
+            anchor=pa.array(b.anchor[rows]), doc=pa.array(b.doc[b.text[rows]]),
+            start=pa.array(b.start[rows].astype(np.int32)), count=pa.array(b.count[rows])))
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         b = Block(table, parts)
