@@ -6,8 +6,8 @@ variance. Bands of the signature propose pairs; every link is then confirmed on
 full shingle sets.
 
 Documents with equal shingle sets are folded to the first of them before anything is
-compared, so copies cost one row each. Within a band, each document is first compared
-only with the least document there; afterwards the pairs that join different
+compared, so copies cost one row each. Each document is first compared
+only with the leading document of the bands it is in; afterwards the pairs that join different
 components, and only those, are compared too. No link between components is missed,
 and a large group of near copies needs about one comparison for each member.
 
@@ -31,6 +31,9 @@ LIKENESS = 85
 #: At a likeness of 0.85 all bands of a pair differ once in 10^8 pairs.
 BANDS, PERMUTATIONS_EACH = 40, 3
 ROWS_AT_ONCE = 4096
+#: Over four standard deviations of a likeness estimated from a signature.
+MARGIN = 0.1
+BLOCK = 2048
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -47,16 +50,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def short_signatures(full: np.ndarray) -> np.ndarray:
+    """One byte for each minimum and maximum, enough to estimate a likeness."""
+    return (mix(full) >> np.uint64(56)).astype(np.uint8).reshape(len(full), -1)
+
+
+def band_keys(full: np.ndarray) -> np.ndarray:
     """One key for each document and band; equal keys propose a pair."""
     weights = constants(2 * PERMUTATIONS_EACH, seed=2)
-    rows = signatures(sets).reshape(len(sets), BANDS, 2 * PERMUTATIONS_EACH)
+    rows = full.reshape(len(full), BANDS, 2 * PERMUTATIONS_EACH)
     return mix((rows * weights).sum(axis=2, dtype=np.uint64)
                + constants(BANDS, seed=3)[None, :]).view(np.int64)
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, content, bands): content is a hash of the whole shingle set."""
+    """(doc_id, n_shingles, content, bands, short): content is a hash of the whole shingle set."""
 
     def describe(batches):
         for batch in batches:
@@ -65,18 +73,20 @@ def _describe(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(texts)
                 content = [int(mix(s).sum(dtype=np.uint64)) - 2**63 if len(s) else None
                            for s in sets]
-                keys = band_keys(sets)
+                full = signatures(sets)
+                keys = band_keys(full)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(content, pa.int64()), pa.ListArray.from_arrays(
                          pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)),
-                         pa.array(keys.reshape(-1)))],
-                    ["doc_id", "n_shingles", "content", "bands"])
+                         pa.array(keys.reshape(-1))),
+                     pa.array([row.tobytes() for row in short_signatures(full)], pa.binary())],
+                    ["doc_id", "n_shingles", "content", "bands", "short"])
                 done += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
-        describe, "doc_id long, n_shingles long, content long, bands array<long>")
+        describe, "doc_id long, n_shingles long, content long, bands array<long>, short binary")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -109,33 +119,75 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def _propose(rest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one band but different components whose signatures are alike enough.
+
+    `rest` holds band, blocks, first, n_shingles, component and short. Crowded bands are cut
+    into blocks and every two blocks meet in a task of their own, which returns only the few
+    pairs that its signatures speak for.
+    """
+    least = percent / 100 - MARGIN
+
+    def meet(table: pa.Table) -> pa.Table:
+        ids, component, size = (table[c].to_numpy() for c in ("first", "component", "n_shingles"))
+        short = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        found = [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(ids), 64):
+            rows = slice(at, at + 64)
+            small = np.minimum(size[rows, None], size[None, :])
+            a, b = np.nonzero((component[rows, None] != component[None, :])
+                              & (ids[rows, None] < ids[None, :])
+                              & (100 * small >= percent * np.maximum(size[rows, None], size)))
+            for part in range(0, len(a), 1 << 15):
+                i, j = a[part: part + (1 << 15)] + at, b[part: part + (1 << 15)]
+                alike = (short[i] == short[j]).mean(axis=1) >= least
+                found.append(np.stack([ids[i[alike]], ids[j[alike]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
+    return (rest.withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .groupBy("band", "low", "high").applyInArrow(meet, "a long, b long").distinct())
+
+
 def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): one document of each component is kept."""
     checkpoint_root(docs.sparkSession)
     described = _describe(docs).checkpoint()
     same = described.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
+        F.first("short").alias("short")).checkpoint()
     banded = same.select("first", "n_shingles", F.explode("bands").alias("band")).checkpoint()
 
-    # Each document with the least one that shares a band with it and may be alike in size.
-    least = banded.groupBy("band").agg(
-        F.min(F.struct("first", "n_shingles")).alias("least"), F.count("*").alias("n"))
-    pairs = (banded.join(least.where("n > 1"), "band").where("first != least.first")
-             .where(_sizes_allow("n_shingles", "least.n_shingles", percent))
-             .groupBy(F.col("first").alias("b")).agg(F.min("least.first").alias("a")))
+    # The original of a group shares bands with more documents than its copies do with each
+    # other: in each band the best-placed document leads, and each document is compared with
+    # the leader that it meets most often.
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = banded.join(crowds, "band")
+    standing = met.groupBy("first").agg(F.sum("n").alias("standing"))
+    met = met.join(standing, "first").select(
+        "band", "first", "n_shingles", "standing").checkpoint()
+    leaders = met.groupBy("band").agg(F.max(F.struct(
+        "standing", F.col("first").alias("leader"), F.col("n_shingles").alias("leader_size")))
+        .alias("led")).select("band", "led.leader", "led.leader_size")
+    pairs = (met.join(leaders, "band").where("first != leader")
+             .where(_sizes_allow("n_shingles", "leader_size", percent))
+             .groupBy(F.col("first").alias("b"), F.col("leader").alias("a")).count()
+             .groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b"))
     links = _confirm(pairs.checkpoint(), docs, percent).checkpoint()
     found = connected_components(links)
 
     # What still shares a band with another component is compared in full.
-    placed = banded.join(found.withColumnRenamed("id", "first"), "first", "left").select(
+    placed = met.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "band", "first", "n_shingles", F.coalesce("component", "first").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"),
-                                       F.max("component").alias("high")).where("low < high")
-    rest = placed.join(mixed.select("band"), "band").checkpoint()
-    other = rest.select("band", *[F.col(c).alias(f"o_{c}") for c in rest.columns if c != "band"])
-    across = (rest.join(other, "band").where("first < o_first and component != o_component")
-              .where(_sizes_allow("n_shingles", "o_n_shingles", percent))
-              .select(F.col("first").alias("a"), F.col("o_first").alias("b")).distinct())
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high")
+    rest = placed.join(mixed.select("band", "blocks"), "band").join(
+        same.select("first", "short"), "first")
+    across = _propose(rest, percent)
     more = _confirm(across.checkpoint(), docs, percent).checkpoint()
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
