@@ -28,7 +28,7 @@ from canopy.llm.languages import held_out
 #: Texts of each kind that the model is fitted on, at most; all texts are scored.
 SAMPLE = 12_000
 GOOD = 0.3
-STEPS, RATE, DECAY = 1500, 0.02, 1e-4
+STEPS, RATE, DECAY = 500, 0.04, 1e-4
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r",
          ".", ",;:", "!", "?", "|", "$", "&", "%#*", "<>/\\{}[]()=_", "'\"-"]
 

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.words import BARE_WORD
+from canopy.llm.words import BARE_WORD, WHOLE_WORD
 from canopy.session import checkpoint_root
 
 END_ID = 2
-KNOWN_WORDS = 500_000
+#: Words that a worker process remembers before it starts afresh.
+KNOWN_WORDS = 1_000_000
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "true",
@@ -36,35 +37,38 @@ LAYOUT = {
 
 
 class WordIds(dict):
-    """Ids of each word as little-endian 32-bit bytes; forgets all words when it is full."""
+    """Ids of each word as little-endian 32-bit bytes, encoded when the word is first met."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.coder = Tokenizer.from_str(vocabulary)
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<i4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = np.array(
+            self.coder.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+        return found
 
 
 def write_tokens(docs: DataFrame, vocabulary_path: str, folder: str, parts: int,
                  end_id: int = END_ID) -> None:
     """Write (part, doc_id, start_in_part, n_tokens, ids) in ascending order of doc_id."""
     with open(vocabulary_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
     end = np.array([end_id], "<i4").tobytes()
 
     def tokenise(batches):
-        known, start = WordIds(shared.value), 0
+        # Broadcast values outlive a task, so a worker process encodes a word for all its tasks.
+        if "known" not in shared.value:
+            shared.value["known"] = WordIds(shared.value["vocabulary"])
+        known, start = shared.value["known"], 0
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                words = [BARE_WORD.findall(t) for t in batch.column(2).to_pylist()]
-                known.learn({w for ws in words for w in ws})
+                words = [(WHOLE_WORD if "<|" in t else BARE_WORD).findall(t)
+                         for t in batch.column(2).to_pylist()]
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 found = [b"".join(map(known.__getitem__, ws)) + end for ws in words]
                 counts = np.array([len(f) // 4 for f in found], np.int64)
                 ends = np.cumsum(counts)
