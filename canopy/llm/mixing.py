@@ -6,7 +6,8 @@ the squared gap between the expected tokens of each domain and its target. The s
 computed by Spark; only one number for each domain reaches the driver in a step, and a
 document's rate follows from its own probabilities and those numbers.
 
-The token budget is the largest that the targets allow: the scarcest domain is used up.
+The domain with the largest target is used whole and sets the budget. The others give what
+their targets ask for, or all they have where that is less.
 
 Defined cases: NULL and empty texts have no tokens and the domains' overall shares as
 probabilities; a document without id is always kept whole; without labels every rate is 1.
@@ -150,7 +151,8 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS)
             for i in range(len(names))]).first(), float)
         there = np.maximum(totals(), 1e-9)
         weights = np.array(list(targets.values())) / sum(targets.values())
-        wanted = weights * (there / np.maximum(weights, 1e-9)).min()
+        main = weights.argmax()
+        wanted = np.minimum(there, weights * there[main] / weights[main])
         gap = (there - wanted) / there
         while len(steps) < STEPS and np.abs(gap).max() > CLOSE:
             steps.append([float(g) for g in gap])

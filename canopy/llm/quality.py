@@ -107,7 +107,8 @@ def _sample(docs: DataFrame, n: int) -> np.ndarray:
     rows = docs.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)
                       ).select(F.coalesce("text", F.lit("")).cast("binary").alias("text")
                                ).mapInArrow(describe, "row binary").toPandas()["row"]
-    return np.frombuffer(b"".join(map(bytes, rows)), np.float32).reshape(len(rows), -1)
+    return np.frombuffer(b"".join(map(bytes, rows)), np.float32).reshape(
+        len(rows), features([]).shape[1])
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | float:
