@@ -8,7 +8,7 @@ example parameters come from ``canopy.plans.examples``.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from canopy.plans import (cleaning, examples, profiles, quality, rebuild, revisi
                           views)
 from canopy.plans.facts import CARBON_VALUES, Panel
 from canopy.plans.sql import LOSS_BY_COUNTRY_ARGS, LOSS_BY_COUNTRY_STATEMENT, panel_sql
+from canopy.plans.stored import StoredPanel
 from canopy.session import shared_dir
 from canopy.sources import sheets
-from canopy.sources.tables import TableStore
+from canopy.sources.tables import Build, TableStore
 from canopy.streaming import revisions as stream_revisions
 
 
@@ -330,10 +331,25 @@ def filter_dict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ builds and writes
 
-def store_for(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table folder of one delivery folder, inside the shared warehouse."""
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/"))[-80:] or "root"
-    return TableStore(spark, shared_dir(spark, "warehouse/" + tag))
+def store_for(spark: SparkSession, source_dir: str, kind: str = "facts") -> TableStore:
+    """The table folder of one delivery folder, inside the shared warehouse.
+
+    It is named by a hash of the delivery's whole path. Facts as delivered and facts with
+    corrections applied (``kind="corrected"``) are kept apart.
+    """
+    tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:32]
+    return TableStore(spark, shared_dir(spark, f"warehouse/{tag}/{kind}"))
+
+
+def stored_facts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The three written facts of a delivery; a fact that was never written is built first."""
+    store = store_for(spark, source_dir)
+    for fact, build in ((FACT_LOSS, build_loss_fact), (FACT_PRIMARY, build_primary_fact),
+                        (FACT_CARBON, build_carbon_fact)):
+        if store.path(fact) is None:
+            build(spark, source_dir)
+    stored = StoredPanel(spark, store, source_dir)
+    return {FACT_LOSS: stored.lf, FACT_PRIMARY: stored.pf, FACT_CARBON: stored.cf}
 
 
 def build_loss_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,30 +398,32 @@ def country_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- revisions
 
-def _fresh_loss_fact(spark: SparkSession, source_dir: str) -> tuple[str, str, Panel]:
-    store = store_for(spark, source_dir)
+def _fresh_loss_fact(spark: SparkSession, source_dir: str) -> tuple[Build, Panel]:
+    """A new loss fact that readers don't see until its corrections are applied."""
     panel = _panel(spark, source_dir)
-    build = store.begin()
+    build = store_for(spark, source_dir, "corrected").begin()
     rebuild.write_loss_fact(build, panel, quarantine=False)
-    build.commit()
-    return build.path(FACT_LOSS), build.root, panel
+    return build, panel
 
 
 def merge_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored_path, root, panel = _fresh_loss_fact(spark, source_dir)
+    build, panel = _fresh_loss_fact(spark, source_dir)
     revs = revisions.clean_revisions(panel.revisions, panel.aliases)
-    revisions.merge_into_stored(spark, stored_path, revs, root + "/loss_revisions_rejected")
-    return revisions.merged_view(spark.read.parquet(stored_path))
+    revisions.merge_into_stored(spark, build.path(FACT_LOSS), revs,
+                                build.root + "/loss_revisions_rejected")
+    build.commit()
+    return revisions.merged_view(spark.read.parquet(build.path(FACT_LOSS)))
 
 
 def stream_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored_path, root, panel = _fresh_loss_fact(spark, source_dir)
-    stream = stream_revisions.revision_stream(spark, source_dir, "loss_revisions.parquet")
+    build, panel = _fresh_loss_fact(spark, source_dir)
     query = stream_revisions.start_revision_merge(
-        spark, stream, panel.aliases, stored_path, root + "/loss_revisions_rejected",
-        root + "/_revision_stream_checkpoint")
+        spark, stream_revisions.delivered_revisions(spark, source_dir), panel.aliases,
+        build.path(FACT_LOSS), build.root + "/loss_revisions_rejected",
+        build.root + "/_revision_stream_checkpoint")
     query.awaitTermination()
-    return revisions.merged_view(spark.read.parquet(stored_path))
+    build.commit()
+    return revisions.merged_view(spark.read.parquet(build.path(FACT_LOSS)))
 
 
 def revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,9 +433,11 @@ def revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    merged = revisions.merge_lazily(p.lf, revisions.clean_revisions(p.revisions, p.aliases))
-    return quality.check_rate(merged)
+    """Check the rates of the newest corrected loss fact as they are stored."""
+    store = store_for(spark, source_dir, "corrected")
+    if store.path(FACT_LOSS) is None:
+        merge_loss_revisions(spark, source_dir)
+    return quality.check_rate(store.read(FACT_LOSS))
 
 
 # ------------------------------------------------------------- profiles, health
@@ -464,11 +484,11 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def facts_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.facts_health(_facts(_panel(spark, source_dir)))
+    return profiles.facts_health(stored_facts(spark, source_dir))
 
 
 def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.validate_export(_facts(_panel(spark, source_dir)))
+    return profiles.validate_export(stored_facts(spark, source_dir))
 
 
 def transform_stats(spark: SparkSession, source_dir: str) -> DataFrame:

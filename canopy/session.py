@@ -27,8 +27,8 @@ def build_session(app_name: str = "canopy", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when it is unset, as in a local test session, a fresh local folder is
-    taken; the context's checkpoint directory is set as well so that
+    Only when it is unset in a local session a fresh local folder is taken, and a
+    cluster without the setting is refused; the context's checkpoint directory is set as well so that
     ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         existing = sc.getCheckpointDir()
+        if not existing and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = existing.rsplit("/", 1)[0] if existing else tempfile.mkdtemp(prefix="canopy-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from canopy.plans.revisions import clean_revisions, merge_into_stored
 from canopy.sources.sheets import REVISIONS_SCHEMA
+from canopy.sources.tables import is_folder
 
 
 def revision_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
@@ -27,6 +28,14 @@ def revision_stream(spark: SparkSession, landing_dir: str, file_glob: str | None
     return reader.parquet(landing_dir)
 
 
+def delivered_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revisions table of a delivery as a stream, be it one file or a folder of part files."""
+    table = f"{source_dir.rstrip('/')}/loss_revisions.parquet"
+    if is_folder(spark, table):
+        return revision_stream(spark, table)
+    return revision_stream(spark, source_dir, "loss_revisions.parquet")
+
+
 def start_revision_merge(spark: SparkSession, stream: DataFrame, aliases: DataFrame,
                          stored_path: str, rejected_dir: str, checkpoint_location: str,
                          available_now: bool = True) -> StreamingQuery:

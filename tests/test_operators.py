@@ -18,21 +18,21 @@ from canopy.plans import cleaning, facts
 
 
 def _aliases(spark):
-    return spark.createDataFrame([("USA", "United States"), ("UK", "United Kingdom"),
-                                  ("DRC", "Democratic Republic of the Congo")],
+    return spark.createDataFrame([("Nordmark", "Kingdom of Nordmark"), ("Isla V.", "Isla Verde"),
+                                  ("Tamboria (West)", "West Tamboria")],
                                  "alias string, canonical string")
 
 
 def test_unpivot_keeps_nulls_and_takes_year_from_name(spark):
     wide = spark.createDataFrame(
-        [("Brazil", 30, 1000.0, None, 3.0), ("Peru", 30, None, 0.0, 5.0)],
+        [("Quellin", 30, 1000.0, None, 3.0), ("Sorvana", 30, None, 0.0, 5.0)],
         "country string, threshold int, tc_loss_ha_2001 double, tc_loss_ha_2002 double, "
         "tc_loss_ha_2003 double")
     cols = {2001: "tc_loss_ha_2001", 2002: "tc_loss_ha_2002", 2003: "tc_loss_ha_2003"}
     long = unpivot_years(wide, cols, ["country", "threshold"], "v")
     rows = sorted(long.collect())
     assert len(rows) == 6
-    assert ("Brazil", 30, 2002, None) in [tuple(r) for r in rows]
+    assert ("Quellin", 30, 2002, None) in [tuple(r) for r in rows]
     assert long.schema["year"].dataType == T.IntegerType()
     only = unpivot_years(wide, cols, ["country", "threshold"], "v", years=[2003])
     assert sorted(r.v for r in only.collect()) == [3.0, 5.0]
@@ -47,12 +47,11 @@ def test_unpivot_without_year_columns_fails(spark):
 
 
 def test_name_cleaning_maps_exact_alias_then_trims(spark):
-    df = spark.createDataFrame([("USA",), ("UK",), ("DRC",), ("Brazil",), ("  Canada  ",),
-                                (" USA ",), ("usa",)], "country string")
+    df = spark.createDataFrame([("Nordmark",), ("Isla V.",), ("Quellin",), (" Quellin",),
+                                ("Nordmark ",), ("NORDMARK",)], "country string")
     out = [r.country for r in clean_country(df, _aliases(spark)).collect()]
-    assert sorted(out) == sorted(["United States", "United Kingdom",
-                                  "Democratic Republic of the Congo", "Brazil", "Canada",
-                                  "USA", "usa"])
+    assert sorted(out) == sorted(["Kingdom of Nordmark", "Isla Verde", "Quellin", "Quellin",
+                                  "Nordmark", "NORDMARK"])
 
 
 def test_conflicting_keys_are_left_out_and_copies_count_once(spark):
@@ -111,12 +110,12 @@ def test_completeness_counts_null_cells(spark):
 
 
 def test_neg_to_null_skips_signed_columns(spark):
-    df = spark.createDataFrame([(100.0, 100.0, 1.0), (-50.0, -50.0, -1.0), (0.0, None, None)],
+    df = spark.createDataFrame([(7.5, 3.25, 2.0), (-0.5, -8.0, -6.0), (0.0, None, None)],
                                "loss_ha double, net_flux double, gross_removals double")
     out = cleaning.neg_to_null(df, ["loss_ha", "net_flux", "gross_removals"]).collect()
-    assert [r.loss_ha for r in out] == [100.0, None, 0.0]
-    assert [r.net_flux for r in out] == [100.0, -50.0, None]
-    assert [r.gross_removals for r in out] == [1.0, -1.0, None]
+    assert [r.loss_ha for r in out] == [7.5, None, 0.0]
+    assert [r.net_flux for r in out] == [3.25, -8.0, None]
+    assert [r.gross_removals for r in out] == [2.0, -6.0, None]
 
 
 def test_top_n_orders_nulls_last_and_breaks_ties_by_name(spark):
@@ -131,26 +130,26 @@ def test_top_n_orders_nulls_last_and_breaks_ties_by_name(spark):
 
 def test_build_loss_handles_extent_and_flags(spark):
     sheet = spark.createDataFrame(
-        [("Brazil", "s1", "s2", 30, 10.0, 900000.0, 1.0, 1.0, 1000.0, 0.0, -1.0),
-         ("Peru", "s1", "s2", 30, 10.0, -5.0, 1.0, 1.0, None, 4.0, 2.0)],
+        [("Quellin", "s1", "s2", 30, 10.0, 640.0, 1.0, 1.0, 16.0, 0.0, -1.0),
+         ("Sorvana", "s1", "s2", 30, 10.0, -5.0, 1.0, 1.0, None, 4.0, 2.0)],
         "country string, subnational1 string, subnational2 string, threshold int, area_ha double, "
         "extent_2000_ha double, extent_2010_ha double, gain_2000_2012_ha double, "
         "tc_loss_ha_2001 double, tc_loss_ha_2002 double, tc_loss_ha_2003 double")
     lf, quarantine = facts.build_loss(sheet, _aliases(spark))
     got = {(r.country, r.year): (r.loss_rate_pct, r.data_quality_flag, r.extent_2000_ha)
            for r in lf.collect()}
-    assert got[("Brazil", 2001)][0] == pytest.approx(1000 / 900000 * 100)
-    assert got[("Brazil", 2002)][1] == "ZERO"
-    assert got[("Brazil", 2003)][1] == "INVALID"
-    assert got[("Peru", 2001)] == (None, None, None)   # negative extent becomes NULL
+    assert got[("Quellin", 2001)][0] == pytest.approx(2.5)
+    assert got[("Quellin", 2002)][1] == "ZERO"
+    assert got[("Quellin", 2003)][1] == "INVALID"
+    assert got[("Sorvana", 2001)] == (None, None, None)   # negative extent becomes NULL
     assert quarantine.count() == 0
 
 
 def test_carbon_build_drops_other_thresholds_and_labels_flux(spark):
     sheet = spark.createDataFrame(
-        [("Brazil", "a", "b", t, 1.0, 2.0, flux, 4.0, 10.0) for t, flux in
-         ((30, -100.0), (50, 100.0), (75, 0.0), (25, 5.0), (None, 1.0))] +
-        [("Brazil", "a", "c", 30, 1.0, 2.0, None, 4.0, 10.0)],
+        [("Quellin", "a", "b", t, 1.0, 2.0, flux, 4.0, 10.0) for t, flux in
+         ((30, 12.5), (50, 0.0), (75, -3.5), (25, 5.0), (None, 1.0))] +
+        [("Quellin", "a", "c", 30, 1.0, 2.0, None, 4.0, 10.0)],
         "country string, subnational1 string, subnational2 string, "
         "umd_tree_cover_density_2000_threshold int, "
         "gfw_forest_carbon_gross_emissions_mg_co2e_yr double, "
@@ -160,5 +159,5 @@ def test_carbon_build_drops_other_thresholds_and_labels_flux(spark):
         "gfw_forest_carbon_gross_emissions_2001_mg_co2e double")
     cf, _ = facts.build_carbon(sheet, _aliases(spark))
     got = {(r.subnational2, r.threshold): r.carbon_flux_status for r in cf.collect()}
-    assert got == {("b", 30): "SINK", ("b", 50): "SOURCE", ("b", 75): "NEUTRAL",
+    assert got == {("b", 30): "SOURCE", ("b", 50): "NEUTRAL", ("b", 75): "SINK",
                    ("c", 30): "NEUTRAL"}
