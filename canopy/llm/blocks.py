@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOCS_PER_BLOCK = 4096
+LEVEL = 6
 BLOCK_SCHEMA = "block int, doc_id long, text binary"
 
 
@@ -24,7 +25,8 @@ def pack(**columns) -> bytes:
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema,
-                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                           options=pa.ipc.IpcWriteOptions(
+                               compression=pa.Codec("zstd", compression_level=LEVEL))) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -57,7 +59,8 @@ def into_blocks(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def pack_text(text: bytes) -> bytes:
-    return len(text).to_bytes(4, "little") + pa.compress(text, codec="zstd", asbytes=True)
+    return len(text).to_bytes(4, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(
+        text, asbytes=True)
 
 
 def unpack_text(blob: bytes) -> bytes:

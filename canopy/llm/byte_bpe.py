@@ -40,7 +40,7 @@ def _words_by_part(texts: list[bytes], parts: int) -> tuple[list[list[str]], lis
     dealt: list[list[str]] = [[] for _ in range(parts)]
     for word in dict.fromkeys(w for ws in words for w in ws):
         dealt[zlib.crc32(word.encode()) % parts].append(word)
-    return words, dealt
+    return words, [sorted(ws) for ws in dealt]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -62,24 +62,26 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value,
                                   special_tokens={})
         known: dict[str, list[int]] = {}
-        replies = []
+        small = np.uint16 if max(shared.value.values()) < 1 << 16 else np.int32
+        sizes, replies = [], []
         for blob in table["words"]:
             words = unpack(blob.as_py())["word"].to_pylist()
             for word in words:
                 if word not in known:
                     known[word] = coder.encode_ordinary(word)
-            replies.append(pack(ids=pa.array([known[w] for w in words], pa.list_(pa.int32()))))
+            sizes.append(pack(n=np.array([len(known[w]) for w in words], np.int32)))
+            replies.append(pack(ids=np.array([i for w in words for i in known[w]], small)))
         return pa.table({"block": table["block"], "part": table["part"],
+                         "sizes": pa.array(sizes, pa.binary()),
                          "ids": pa.array(replies, pa.binary())})
 
     def assemble(docs_of: pa.Table, replies: pa.Table) -> pa.Table:
         doc_ids, texts = texts_of(docs_of)
         words, dealt = _words_by_part(texts, parts)
         known: dict[str, bytes] = {}
-        for part, blob in zip(replies["part"].to_pylist(), replies["ids"].to_pylist()):
-            ids = unpack(blob)["ids"].combine_chunks()
-            ends = (ids.offsets.to_numpy() * 4).tolist()
-            raw = np.ascontiguousarray(ids.values.to_numpy()).tobytes()
+        for part, sizes, ids in zip(*(replies[c].to_pylist() for c in ("part", "sizes", "ids"))):
+            ends = np.r_[0, np.cumsum(unpack(sizes)["n"].to_numpy()) * 4].tolist()
+            raw = unpack(ids)["ids"].to_numpy().astype(np.int32).tobytes()
             known.update(zip(dealt[part], (raw[a:b] for a, b in zip(ends, ends[1:]))))
         found = [b"".join(map(known.__getitem__, ws)) for ws in words]
         offsets = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
@@ -88,7 +90,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                              pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))})
 
     replies = (blocks.groupBy("block").applyInArrow(ask, "block int, part int, words binary")
-               .groupBy("part").applyInArrow(answer, "block int, part int, ids binary"))
+               .groupBy("part").applyInArrow(answer, "block int, part int, sizes binary, ids binary"))
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         assemble, "doc_id long, ids array<int>")
 
