@@ -34,13 +34,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _words_by_part(texts: list[bytes], parts: int) -> tuple[list[list[str]], list[list[str]]]:
-    """The words of each text in order, and the distinct words of all, dealt to parts."""
-    words = [SPACED_WORD.findall(t.decode()) for t in texts]
+def _words_by_part(texts: list[bytes], parts: int) -> list[list[str]]:
+    """The distinct words of all texts, dealt to parts and sorted there."""
     dealt: list[list[str]] = [[] for _ in range(parts)]
-    for word in dict.fromkeys(w for ws in words for w in ws):
+    for word in dict.fromkeys(w for t in texts for w in SPACED_WORD.findall(t.decode())):
         dealt[zlib.crc32(word.encode()) % parts].append(word)
-    return words, [sorted(ws) for ws in dealt]
+    return [sorted(words) for words in dealt]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -50,7 +49,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        _, dealt = _words_by_part(texts_of(table)[1], parts)
+        dealt = _words_by_part(texts_of(table)[1], parts)
         asked = [(i, pack(word=pa.array(ws, pa.string()))) for i, ws in enumerate(dealt) if ws]
         return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int32()),
                          "part": pa.array([i for i, _ in asked], pa.int32()),
@@ -77,13 +76,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def assemble(docs_of: pa.Table, replies: pa.Table) -> pa.Table:
         doc_ids, texts = texts_of(docs_of)
-        words, dealt = _words_by_part(texts, parts)
+        dealt = _words_by_part(texts, parts)
         known: dict[str, bytes] = {}
         for part, sizes, ids in zip(*(replies[c].to_pylist() for c in ("part", "sizes", "ids"))):
             ends = np.r_[0, np.cumsum(unpack(sizes)["n"].to_numpy()) * 4].tolist()
             raw = unpack(ids)["ids"].to_numpy().astype(np.int32).tobytes()
             known.update(zip(dealt[part], (raw[a:b] for a, b in zip(ends, ends[1:]))))
-        found = [b"".join(map(known.__getitem__, ws)) for ws in words]
+        found = [b"".join(map(known.__getitem__, SPACED_WORD.findall(t.decode()))) for t in texts]
         offsets = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()),
                          "ids": pa.ListArray.from_arrays(
