@@ -93,20 +93,17 @@ def lookup_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- trends
 
-def _trend(p: Panel) -> DataFrame:
-    return tools.trend_value(p.lf, p.pf, p.cf)
-
-
 def trend_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _trend(_panel(spark, source_dir))
+    p, y = _at_latest(spark, source_dir)
+    return tools.trend_value(p.lf, p.pf, p.cf, end=y)
 
 
 def trend_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.trend_change(_trend(_panel(spark, source_dir)))
+    return tools.trend_change(trend_value(spark, source_dir))
 
 
 def trend_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.trend_yoy(_trend(_panel(spark, source_dir)))
+    return tools.trend_yoy(trend_value(spark, source_dir))
 
 
 def trend_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,7 +129,8 @@ def compare_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.compare_range(_panel(spark, source_dir).lf, examples.COUNTRIES)
+    p, y = _at_latest(spark, source_dir)
+    return tools.compare_range(p.lf, examples.COUNTRIES, end=y)
 
 
 def compare_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,12 +180,13 @@ def rank_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_cumulative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tools.rank_cumulative(_panel(spark, source_dir).lf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_cumulative(p.lf, end=y)
 
 
 def rank_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
-    lf = _panel(spark, source_dir).lf
-    return tools.rank_yoy(views.trend(lf), lf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.rank_yoy(views.trend(p.lf), p.lf, year=y)
 
 
 def rank_units_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,13 +206,13 @@ def share_top20(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.share_trend(p.lf, p.pf, examples.COUNTRY)
+    p, y = _at_latest(spark, source_dir)
+    return tools.share_trend(p.lf, p.pf, examples.COUNTRY, end=y)
 
 
 def share_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.share_trend(p.lf, p.pf, None)
+    p, y = _at_latest(spark, source_dir)
+    return tools.share_trend(p.lf, p.pf, None, end=y)
 
 
 def share_above(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,8 +232,8 @@ def intensity_top20(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def intensity_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _panel(spark, source_dir)
-    return tools.intensity_trend_all(p.lf, p.cf)
+    p, y = _at_latest(spark, source_dir)
+    return tools.intensity_trend_all(p.lf, p.cf, end=y)
 
 
 def high_value_low_flow(spark: SparkSession, source_dir: str) -> DataFrame:

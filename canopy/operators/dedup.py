@@ -1,6 +1,6 @@
 """Duplicate handling on natural keys.
 
-Two policies are offered:
+Three policies are offered:
 
 * ``resolve_key_conflicts``: identical rows count once; a key that occurs with
   differing values is left out entirely.  One grouped aggregate (per column
@@ -8,6 +8,8 @@ Two policies are offered:
   shuffle; the partial aggregate before the shuffle folds repeated copies on
   the map side, so a key holding a large share of all rows does not land in
   one task as raw rows.
+* ``resolve_columns``: the same for wide rows, column by column, before they are
+  unpivoted, so that only wide rows are shuffled;
 * ``keep_one_per_key``: one whole input row per key, chosen repeatably (the
   smallest row by a total order over all columns), also as a partial aggregate.
 """
@@ -54,6 +56,30 @@ def resolve_key_conflicts(rows: DataFrame, key: Sequence[str],
     return resolved, conflicts
 
 
+def resolve_columns(wide: DataFrame, key: Sequence[str], shared: Sequence[str],
+                    cells: Sequence[str]) -> DataFrame:
+    """One row per key of wide rows: ``key``, ``shared`` and a struct for each of ``cells``.
+
+    The struct holds ``agree``, whether all rows of the key have the same cell and the same
+    ``shared`` values, and ``value``, the cell where they agree.
+    """
+    def constant(column: str) -> Column:
+        n = F.col(f"{column}__n")
+        return (n == 0) | ((n == F.col("__rows"))
+                           & (F.col(f"{column}__lo") == F.col(f"{column}__hi")))
+
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c in [*shared, *cells]:
+        aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"),
+                 F.count(c).alias(f"{c}__n")]
+    same = reduce(lambda a, b: a & b, map(constant, shared), F.lit(True))
+    grouped = wide.groupBy(*key).agg(*aggs).withColumn("__same", same)
+    return grouped.select(
+        *key, *[F.col(f"{c}__lo").alias(c) for c in shared],
+        *[F.struct((F.col("__same") & constant(c)).alias("agree"),
+                   F.col(f"{c}__lo").alias("value")).alias(c) for c in cells])
+
+
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Distinct rows of ``rows`` whose key is in ``keys`` (NULL-safe match)."""
     renamed = keys.select(*[F.col(k).alias("__k_" + k) for k in key])

@@ -29,7 +29,7 @@ def unpivot_years(df: DataFrame, year_columns: dict[int, str], id_columns: Seque
         wanted = {y: c for y, c in wanted.items() if y in keep}
         if not wanted:
             template = df.select(*ids, F.lit(None).cast("int").alias("year"),
-                                 F.lit(None).cast("double").alias(value_name))
+                                 F.col(min(year_columns.values())).alias(value_name))
             return template.filter(F.lit(False))
     staged = df.select(*ids, *[F.col(c).alias(str(y)) for y, c in sorted(wanted.items())])
     long = staged.unpivot(ids, [str(y) for y in sorted(wanted)], "__year", value_name)

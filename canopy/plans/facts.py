@@ -8,16 +8,16 @@
   sink/source status.
 
 All three share the same steps: clean country names on the wide rows (a
-broadcast lookup, 24x fewer rows than after the unpivot), unpivot the year
-columns, then resolve duplicates per key in one partially-aggregated shuffle:
-identical rows count once, a key with differing values is left out and its
-rows go to a quarantine frame.
+broadcast lookup), resolve duplicates on the wide rows in one partially-aggregated
+shuffle, then unpivot the year columns without a further one. Identical rows count
+once; a key and year with differing values is left out and its rows go to a
+quarantine frame.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from canopy import config
 from canopy.functions import labels
 from canopy.functions.names import clean_country
-from canopy.operators.dedup import resolve_key_conflicts, rows_of_keys
+from canopy.operators.dedup import resolve_columns
 from canopy.operators.reshape import unpivot_years
 from canopy.sources import sheets
 from canopy.sources.sheets import CARBON_SHEET, LOSS_SHEET, PRIMARY_SHEET, SheetSpec
@@ -66,24 +66,59 @@ def _year_columns(df: DataFrame, spec: SheetSpec) -> dict[int, str]:
     return {y: spec.year_column(y) for y in sheets.present_years(df, spec)}
 
 
-def _distinct_wide(df: DataFrame, spec: SheetSpec, ids, years=None) -> DataFrame:
-    """Cleaned wide rows without exact repeats, keeping only the needed year columns.
+@dataclass(frozen=True)
+class WideRows:
+    """Cleaned wide rows and how their year columns become the long rows of a fact."""
 
-    Identical wide rows unpivot into identical long rows, which count once
-    anyway; folding them here (a partial aggregate on every task, then one
-    shuffle of wide rows) keeps repeated copies from being expanded once per
-    year column, and spreads a sheet stored in few large row groups over all
-    tasks before the expansion.  With a single year column there is nothing
-    to expand, and the extra stage is skipped.
-    """
-    columns = _year_columns(df, spec)
-    if years is not None:
-        keep = set(int(y) for y in years)
-        columns = {y: c for y, c in columns.items() if y in keep} or columns
-    narrowed = df.select(*ids, *columns.values())
-    if len(columns) <= 1:
-        return narrowed
-    return narrowed.dropDuplicates()
+    rows: DataFrame
+    key: list[str]
+    shared: list[str]
+    year_columns: dict[int, str]
+    value: str
+
+    def of_years(self, years) -> WideRows:
+        """The same rows with the columns of some years only (None: all)."""
+        if years is None:
+            return self
+        return replace(self, year_columns={y: c for y, c in self.year_columns.items()
+                                           if y in set(years)})
+
+    def _resolved_wide(self) -> DataFrame:
+        return resolve_columns(self.rows, self.key, self.shared, list(self.year_columns.values()))
+
+    def _nothing(self) -> DataFrame:
+        return self.rows.select(*self.key, *self.shared, F.lit(None).cast("int").alias("year"),
+                                labels.null_double().alias(self.value)).filter(F.lit(False))
+
+    def resolved(self) -> DataFrame:
+        """One long row per key and year whose wide rows agree."""
+        if not self.year_columns:
+            return self._nothing()
+        cells = unpivot_years(self._resolved_wide(), self.year_columns, self.key + self.shared,
+                              "__cell")
+        return cells.filter("__cell.agree").select(*self.key, *self.shared, "year",
+                                                   F.col("__cell.value").alias(self.value))
+
+    def conflicting(self) -> DataFrame:
+        """The long rows, copies included, of each key and year whose wide rows differ."""
+        if not self.year_columns:
+            return self._nothing()
+        differing = F.array_compact(F.array(*[
+            F.when(~F.col(c)["agree"], F.lit(y)) for y, c in self.year_columns.items()]))
+        keys = (self._resolved_wide().select(*[F.col(k).alias("__" + k) for k in self.key],
+                                             differing.alias("__years"))
+                .filter(F.size("__years") > 0))
+        same_key = [F.col(k).eqNullSafe(F.col("__" + k)) for k in self.key]
+        suspects = self.rows.join(keys, same_key, "inner")
+        ids = self.key + self.shared
+        return (unpivot_years(suspects, self.year_columns, ids + ["__years"], self.value)
+                .filter(F.array_contains("__years", F.col("year")))
+                .select(*ids, "year", self.value))
+
+
+def _known(years) -> list[int]:
+    """The years of a selection; an empty fact has None for its latest year, which selects none."""
+    return sorted({int(y) for y in years if y is not None})
 
 
 def member_lookup(members: DataFrame) -> DataFrame:
@@ -101,15 +136,14 @@ def mark_members(df: DataFrame, members: DataFrame, flag: str = "is_tropical") -
 
 # --------------------------------------------------------------------- loss fact
 
-def loss_rows(sheet: DataFrame, aliases: DataFrame, years=None) -> DataFrame:
-    """Cleaned, unpivoted loss rows before duplicate resolution."""
+def loss_rows(sheet: DataFrame, aliases: DataFrame) -> WideRows:
+    """Cleaned rows of the loss sheet; a negative extent is NULL."""
     df = _with_declared(clean_country(sheet, aliases), LOSS_SHEET)
     df = df.withColumn("extent_2000_ha",
                        F.when(F.col("extent_2000_ha") < 0, labels.null_double())
                         .otherwise(F.col("extent_2000_ha")))
-    ids = UNIT + ["threshold", "extent_2000_ha", "extent_2010_ha", "gain_2000_2012_ha", "area_ha"]
-    return unpivot_years(_distinct_wide(df, LOSS_SHEET, ids, years), _year_columns(df, LOSS_SHEET),
-                         ids, "tree_cover_loss_ha", years)
+    return WideRows(df, UNIT + ["threshold"], LOSS_VALUES[1:], _year_columns(df, LOSS_SHEET),
+                    LOSS_VALUES[0])
 
 
 def finish_loss(resolved: DataFrame) -> DataFrame:
@@ -123,32 +157,27 @@ def finish_loss(resolved: DataFrame) -> DataFrame:
 
 def build_loss(sheet: DataFrame, aliases: DataFrame, years=None) -> tuple[DataFrame, DataFrame]:
     """(loss fact, quarantined rows of conflicting keys)."""
-    rows = loss_rows(sheet, aliases, years)
-    resolved, conflicts = resolve_key_conflicts(rows, LOSS_KEY, LOSS_VALUES)
-    return finish_loss(resolved), rows_of_keys(rows, conflicts, LOSS_KEY)
+    rows = loss_rows(sheet, aliases).of_years(years)
+    return (finish_loss(rows.resolved()),
+            rows.conflicting().select(*LOSS_KEY, *LOSS_VALUES).distinct())
 
 
 # ------------------------------------------------------------------ primary fact
 
-def primary_rows(sheet: DataFrame, aliases: DataFrame, members: DataFrame,
-                 years=None) -> DataFrame:
-    df = mark_members(_with_declared(clean_country(sheet, aliases), PRIMARY_SHEET), members)
-    ids = UNIT + ["is_tropical"]
-    return unpivot_years(_distinct_wide(df, PRIMARY_SHEET, ids, years),
-                         _year_columns(df, PRIMARY_SHEET), ids, "primary_forest_loss_ha", years)
+def primary_rows(sheet: DataFrame, aliases: DataFrame) -> WideRows:
+    df = _with_declared(clean_country(sheet, aliases), PRIMARY_SHEET)
+    return WideRows(df, UNIT, [], _year_columns(df, PRIMARY_SHEET), "primary_forest_loss_ha")
 
 
 def build_primary(sheet: DataFrame, aliases: DataFrame, members: DataFrame,
                   years=None) -> tuple[DataFrame, DataFrame]:
-    """(primary fact, quarantined rows).  The member flag depends on the
-    country only, so it is attached on the wide rows and rides along."""
-    rows = primary_rows(sheet, aliases, members, years)
-    resolved, conflicts = resolve_key_conflicts(rows, PRIMARY_KEY + ["is_tropical"],
-                                                ["primary_forest_loss_ha"])
+    """(primary fact, quarantined rows), each with the member flag of its country."""
+    rows = primary_rows(sheet, aliases).of_years(years)
     value = F.col("primary_forest_loss_ha")
-    fact = resolved.select(*PRIMARY_KEY, F.lit(config.PRIMARY_THRESHOLD).cast("int").alias("threshold"),
-                           value, "is_tropical", labels.loss_status(value).alias("loss_status"))
-    return fact, rows_of_keys(rows, conflicts, PRIMARY_KEY)
+    fact = mark_members(rows.resolved(), members).select(
+        *PRIMARY_KEY, F.lit(config.PRIMARY_THRESHOLD).cast("int").alias("threshold"),
+        value, "is_tropical", labels.loss_status(value).alias("loss_status"))
+    return fact, mark_members(rows.conflicting().distinct(), members)
 
 
 def non_member_countries(sheet: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
@@ -159,24 +188,23 @@ def non_member_countries(sheet: DataFrame, aliases: DataFrame, members: DataFram
 
 # ------------------------------------------------------------------- carbon fact
 
-def carbon_rows(sheet: DataFrame, aliases: DataFrame, years=None) -> DataFrame:
+def carbon_rows(sheet: DataFrame, aliases: DataFrame) -> WideRows:
+    """Cleaned rows of the carbon sheet at the thresholds that the fact holds."""
     thr = CARBON_SHEET.threshold_column
     df = _with_declared(sheet, CARBON_SHEET)
     df = df.filter(F.col(thr).isin(list(config.CARBON_THRESHOLDS)))
     df = clean_country(df, aliases).withColumnRenamed(thr, "threshold")
     df = df.withColumnsRenamed(CARBON_RENAMES)
-    ids = UNIT + ["threshold"] + list(CARBON_RENAMES.values())
-    return unpivot_years(_distinct_wide(df, CARBON_SHEET, ids, years),
-                         _year_columns(df, CARBON_SHEET), ids, "carbon_emissions_mg_co2e", years)
+    return WideRows(df, UNIT + ["threshold"], CARBON_VALUES[1:], _year_columns(df, CARBON_SHEET),
+                    CARBON_VALUES[0])
 
 
 def build_carbon(sheet: DataFrame, aliases: DataFrame, years=None) -> tuple[DataFrame, DataFrame]:
-    rows = carbon_rows(sheet, aliases, years)
-    resolved, conflicts = resolve_key_conflicts(rows, CARBON_KEY, CARBON_VALUES)
-    fact = resolved.select(*CARBON_KEY, *CARBON_VALUES,
-                           labels.flux_status(F.col("carbon_net_flux_annual_avg"))
-                           .alias("carbon_flux_status"))
-    return fact, rows_of_keys(rows, conflicts, CARBON_KEY)
+    rows = carbon_rows(sheet, aliases).of_years(years)
+    fact = rows.resolved().select(*CARBON_KEY, *CARBON_VALUES,
+                                  labels.flux_status(F.col("carbon_net_flux_annual_avg"))
+                                  .alias("carbon_flux_status"))
+    return fact, rows.conflicting().select(*CARBON_KEY, *CARBON_VALUES).distinct()
 
 
 # -------------------------------------------------------------------- dimensions
@@ -270,32 +298,38 @@ class Panel:
         """The loss fact, restricted to ``years`` by reading only their columns."""
         if years is None:
             return self.lf
-        return build_loss(self.loss_sheet, self.aliases, sorted(set(years)))[0]
+        return build_loss(self.loss_sheet, self.aliases, _known(years))[0]
 
     def primary_fact(self, years=None) -> DataFrame:
         if years is None:
             return self.pf
         return build_primary(self.primary_sheet, self.aliases, self.members,
-                             sorted(set(years)))[0]
+                             _known(years))[0]
 
     def carbon_fact(self, years=None) -> DataFrame:
         if years is None:
             return self.cf
-        return build_carbon(self.carbon_sheet, self.aliases, sorted(set(years)))[0]
+        return build_carbon(self.carbon_sheet, self.aliases, _known(years))[0]
 
     @cached_property
     def latest_loss_year(self) -> int | None:
-        """The largest year of the loss fact, found without building every year.
+        """The largest year of the loss fact, the default year of the tools; None if it is empty.
 
-        The loss fact has a row for year y exactly when the one-year fact of y
-        is non-empty, so the newest year column is probed first (one column
-        unpivoted, a limit-1 job) and older ones only if it is empty.  The
-        default year of the tools; returns None for an empty fact.
+        Nearly always the rows of a single sub-region already have a row of the fact in the
+        newest year column, which settles it. Only if they all conflict is the fact of a year
+        built to see whether it has rows.
         """
-        for year in sorted(sheets.present_years(self.loss_sheet, LOSS_SHEET), reverse=True):
-            if not self.loss_fact([year]).isEmpty():
-                return year
-        return None
+        years = sorted(sheets.present_years(self.loss_sheet, LOSS_SHEET), reverse=True)
+        place = [c for c in ("subnational1", "subnational2", "threshold")
+                 if c in self.loss_sheet.columns]
+        one = self.loss_sheet.select(*place).first() if years else None
+        if one is None:
+            return None
+        near = self.loss_sheet.filter(reduce(
+            lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(one[c])) for c in place], F.lit(True)))
+        if not build_loss(near, self.aliases, years[:1])[0].isEmpty():
+            return years[0]
+        return next((y for y in years if not self.loss_fact([y]).isEmpty()), None)
 
     @property
     def pf(self) -> DataFrame:
