@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from canopy.config import CARBON_THRESHOLDS, FACT_CARBON, FACT_LOSS, FACT_PRIMARY
 from canopy.functions.names import clean_country
-from canopy.plans import (cleaning, examples, profiles, quality, rebuild, revisions, tools,
-                          views)
-from canopy.plans.facts import CARBON_VALUES, Panel
+from canopy.plans import (cleaning, examples, facts, profiles, quality, rebuild, releases,
+                          reports, revisions, tools, views)
+from canopy.plans.facts import CARBON_VALUES, LOSS_COLUMNS, Panel
 from canopy.plans.sql import LOSS_BY_COUNTRY_ARGS, LOSS_BY_COUNTRY_STATEMENT, panel_sql
 from canopy.plans.stored import StoredPanel
 from canopy.session import shared_dir
@@ -193,6 +193,25 @@ def rank_units_within_country(spark: SparkSession, source_dir: str) -> DataFrame
     return tools.rank_units_within_country(_panel(spark, source_dir).lf)
 
 
+def rank_board(spark: SparkSession, source_dir: str) -> DataFrame:
+    p, y = _at_latest(spark, source_dir)
+    return reports.rank_board(p.loss_fact([y]), p.pf, p.carbon_fact([y]), year=y)
+
+
+def top_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return reports.top_years(p.lf, p.pf, p.cf)
+
+
+def country_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    p, y = _at_latest(spark, source_dir)
+    return reports.country_report(p.lf, p.pf, p.cf, end=y)
+
+
+def emissions_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.emissions_by_status(_panel(spark, source_dir).cf)
+
+
 # ------------------------------------------------------- shares and intensities
 
 def share_point(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,12 +444,40 @@ def stream_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.merged_view(spark.read.parquet(build.path(FACT_LOSS)))
 
 
+def _cleaned_revisions(p: Panel) -> DataFrame:
+    return revisions.clean_revisions(p.revisions, p.aliases)
+
+
+def revision_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return revisions.revision_chain(_cleaned_revisions(p), p.lf)
+
+
+def loss_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return revisions.loss_vintages(_cleaned_revisions(p), p.lf)
+
+
 def revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _panel(spark, source_dir)
     revs = clean_country(p.revisions, p.aliases)
     return revisions.revision_batches(revs, p.lf)
 
 
+def append_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the facts up to 2023 and append 2024, as the yearly data update does."""
+    return releases.append_year(store_for(spark, source_dir, "yearly").begin(),
+                                _facts(_panel(spark, source_dir)), examples.FORMAT_YEAR)
+
+
+def corrected_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all corrections, then publish the analysis views made from them."""
+    merge_loss_revisions(spark, source_dir)
+    lf = store_for(spark, source_dir, "corrected").read(FACT_LOSS).select(*LOSS_COLUMNS)
+    p = _panel(spark, source_dir)
+    return releases.publish_views(store_for(spark, source_dir, "release").begin(), lf, p.pf, p.cf)
+
+
 def check_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the rates of the newest corrected loss fact as they are stored."""
     store = store_for(spark, source_dir, "corrected")
@@ -567,6 +614,18 @@ def invalid_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.invalid_tiers(p.lf, p.carbon_sheet, sheets.CARBON_SHEET.threshold_column)
 
 
+def threshold_inversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.threshold_inversions(_panel(spark, source_dir).lf)
+
+
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return reports.quarantine_report({
+        "loss_sheet": facts.loss_rows(p.loss_sheet, p.aliases),
+        "primary_sheet": facts.primary_rows(p.primary_sheet, p.aliases),
+        "carbon_sheet": facts.carbon_rows(p.carbon_sheet, p.aliases)})
+
+
 def orphans_sub(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _panel(spark, source_dir)
     return quality.orphans(p.pf, p.lf)

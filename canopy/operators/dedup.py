@@ -57,11 +57,12 @@ def resolve_key_conflicts(rows: DataFrame, key: Sequence[str],
 
 
 def resolve_columns(wide: DataFrame, key: Sequence[str], shared: Sequence[str],
-                    cells: Sequence[str]) -> DataFrame:
-    """One row per key of wide rows: ``key``, ``shared`` and a struct for each of ``cells``.
+                    cells: dict[int, str]) -> DataFrame:
+    """One row per key of wide rows: ``key``, ``shared``, ``agreed`` and ``differing``.
 
-    The struct holds ``agree``, whether all rows of the key have the same cell and the same
-    ``shared`` values, and ``value``, the cell where they agree.
+    ``cells`` maps labels to columns. ``agreed`` is an array of (label, value) of the columns in
+    which all rows of the key have the same cell, given that they also have the same ``shared``
+    values; ``differing`` lists the other labels.
     """
     def constant(column: str) -> Column:
         n = F.col(f"{column}__n")
@@ -69,15 +70,19 @@ def resolve_columns(wide: DataFrame, key: Sequence[str], shared: Sequence[str],
                            & (F.col(f"{column}__lo") == F.col(f"{column}__hi")))
 
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in [*shared, *cells]:
+    for c in [*shared, *cells.values()]:
         aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"),
                  F.count(c).alias(f"{c}__n")]
     same = reduce(lambda a, b: a & b, map(constant, shared), F.lit(True))
-    grouped = wide.groupBy(*key).agg(*aggs).withColumn("__same", same)
-    return grouped.select(
-        *key, *[F.col(f"{c}__lo").alias(c) for c in shared],
-        *[F.struct((F.col("__same") & constant(c)).alias("agree"),
-                   F.col(f"{c}__lo").alias("value")).alias(c) for c in cells])
+    marked = F.array(*[F.struct(F.lit(label).alias("label"), F.col(f"{c}__lo").alias("value"),
+                                constant(c).alias("agree")) for label, c in cells.items()])
+    return (wide.groupBy(*key).agg(*aggs)
+            .select(*key, *[F.col(f"{c}__lo").alias(c) for c in shared], same.alias("__same"),
+                    marked.alias("__cells"))
+            .select(*key, *shared,
+                    F.filter("__cells", lambda c: F.col("__same") & c["agree"]).alias("agreed"),
+                    F.filter("__cells", lambda c: ~(F.col("__same") & c["agree"]))["label"]
+                    .alias("differing")))
 
 
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

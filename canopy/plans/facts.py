@@ -84,7 +84,7 @@ class WideRows:
                                            if y in set(years)})
 
     def _resolved_wide(self) -> DataFrame:
-        return resolve_columns(self.rows, self.key, self.shared, list(self.year_columns.values()))
+        return resolve_columns(self.rows, self.key, self.shared, self.year_columns)
 
     def _nothing(self) -> DataFrame:
         return self.rows.select(*self.key, *self.shared, F.lit(None).cast("int").alias("year"),
@@ -94,20 +94,17 @@ class WideRows:
         """One long row per key and year whose wide rows agree."""
         if not self.year_columns:
             return self._nothing()
-        cells = unpivot_years(self._resolved_wide(), self.year_columns, self.key + self.shared,
-                              "__cell")
-        return cells.filter("__cell.agree").select(*self.key, *self.shared, "year",
-                                                   F.col("__cell.value").alias(self.value))
+        return (self._resolved_wide().select(*self.key, *self.shared, F.inline("agreed"))
+                .select(*self.key, *self.shared, F.col("label").alias("year"),
+                        F.col("value").alias(self.value)))
 
     def conflicting(self) -> DataFrame:
         """The long rows, copies included, of each key and year whose wide rows differ."""
         if not self.year_columns:
             return self._nothing()
-        differing = F.array_compact(F.array(*[
-            F.when(~F.col(c)["agree"], F.lit(y)) for y, c in self.year_columns.items()]))
-        keys = (self._resolved_wide().select(*[F.col(k).alias("__" + k) for k in self.key],
-                                             differing.alias("__years"))
-                .filter(F.size("__years") > 0))
+        keys = (self._resolved_wide().filter(F.size("differing") > 0)
+                .select(*[F.col(k).alias("__" + k) for k in self.key],
+                        F.col("differing").alias("__years")))
         same_key = [F.col(k).eqNullSafe(F.col("__" + k)) for k in self.key]
         suspects = self.rows.join(keys, same_key, "inner")
         ids = self.key + self.shared

@@ -81,11 +81,14 @@ class Build:
         """Write ``df`` as ``table``; count rows while writing and check the read-back count.
 
         The row count is taken with an observation during the write itself,
-        so the plan is not run twice.  Rows are sorted within each task by
+        so the plan is not run twice.  Rows of one partition value are brought together
+        first, in as many tasks as their size calls for, so that files stay few.  Rows are sorted within each task by
         ``sort_within`` (no global sort) to cluster files for min/max skipping.
         """
         obs = Observation(f"write_{table}_{self.build_id}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            observed = observed.hint("rebalance", *map(F.col, partition_by))
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
         writer = observed.write.mode("overwrite")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -59,6 +60,8 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        a, b = pd.Timestamp(a), pd.Timestamp(b)
     if hasattr(a, "to_pydatetime"):
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):
