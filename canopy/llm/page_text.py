@@ -1,20 +1,27 @@
 """Main text of web pages, found with the help of a style tree for each site.
 
-Pages are cut into blocks of text, each with its path of element names and classes. Some
-branches say what they are: an article is content, a menu or an advert is not. For the
-others the pages of a host are merged into one style tree, and each node gets an
-importance: the entropy of its text and of its number of blocks over the pages. What
-stands unchanged on page after page has an importance near zero and is removed.
-
-Defined cases: a NULL or empty page, or one without text, gives an empty text; pages
-without a usable address have no site and keep their undecided branches; if nothing but
-undecided branches with low importance is left of a page, they stay.
+Pages are cut into blocks of text, each with its path of element names and classes. All
+pages of a host are merged into one style tree, with a node for each path, and each text
+of a node gets an importance from the entropy of its spread over the pages that have the
+node: 0 for a text that stands on all of them, 1 for one that stands on a single page.
+Texts of low importance are removed, inside an article as well as outside. Branches that
+say that they are a menu or an advert go in any case, for their texts may change from page
+to page. A heading or a label stays with the text that it introduces.
+
+Pages with the same title and the same longest text count as one page, so an article that a
+site shows under many addresses isn't taken for a part of its layout.
+
+Defined cases: a NULL or empty page, or one without text, gives an empty text; if nothing
+of high importance is left of a page, the rest stays. Pages without a usable address, and
+those of sites with few pages, have no tree: of these the article alone is kept if it is
+longer than the undecided branches around it, and else both.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +30,8 @@ from pyspark.sql import functions as F
 from canopy.session import checkpoint_root
 
 LEAST_PAGES, IMPORTANCE = 8, 0.3
-#: Low-importance nodes are sent to every task up to this number, and joined by host beyond it.
-FEW_NODES = 50_000
+#: Low-importance texts are sent to every task up to this number, and joined by site beyond it.
+FEW_TEXTS = 50_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -32,12 +39,16 @@ TOKEN = re.compile(
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
+TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = frozenset("nav footer aside form menu dialog header".split())
 CONTENT = frozenset("article main".split())
+#: Elements whose names often belong to one page or topic: the style tree leaves them out.
+PLAIN = CONTENT | {"html", "body"}
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 caption dt legend summary td th".split())
 #: Words in class, id or role names that mark a branch as no part of the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
@@ -54,7 +65,8 @@ def _branch(tag: str, attributes: str, above: tuple) -> tuple:
     names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes)).lower() \
         if "=" in attributes else ""
     if tag not in INLINE:
-        path = f"{path}/{tag}" + (f".{names}" if names else "")
+        shown = [] if tag in PLAIN else [n for n in names.split() if not re.search(r"\d{2}", n)]
+        path = "\n".join((path, " ".join((tag, *shown))))
     if kind != "aside":
         words = set(re.split(r"[^a-z]+", names)) if names else ()
         if (tag in ASIDE and not (tag == "header" and kind == "content")
@@ -102,52 +114,74 @@ def blocks(page: str) -> list[tuple[str, str, str]]:
     return found
 
 
-def main_text(page: str, unimportant: frozenset[str]) -> str:
-    """The blocks of the article; of undecided branches those that are important."""
-    found = [b for b in blocks(page) if b[1] != "aside"]
-    inside = [text for _, kind, text in found if kind == "content"]
-    if inside:
-        return "\n\n".join(inside)
-    kept = [text for path, _, text in found if path not in unimportant]
-    return "\n\n".join(kept or [text for *_, text in found])
+def _number(*parts: str) -> int:
+    """A 64-bit hash that is the same in all processes."""
+    data = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
 
+def _introduces(label: tuple[str, str, str], following: tuple[str, str, str]) -> bool:
+    """Whether a block is a heading or label of the one after it."""
+    path, kind, _ = label
+    above, _, element = path.rpartition("\n")
+    tag = element.split(" ")[0]
+    if tag in ("td", "th"):
+        # Outside an article, cells may be there for the layout alone.
+        above = path[: path.rfind("\ntable")] if kind == "content" else path
+    return tag in LABELS and following[0].startswith(f"{above}\n")
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, paths): branches of each site that hardly differ from page to page."""
+
+def main_text(page: str, unimportant: frozenset[int] | None) -> str:
+    """The important blocks of a page; `unimportant` is None if its site has no style tree."""
+    found = [b for b in blocks(page) if b[1] != "aside"]
+    if unimportant is None:
+        inside = [b for b in found if b[1]]
+        kept = inside if 2 * sum(len(b[2]) for b in inside) > sum(len(b[2]) for b in found) \
+            else found
+    else:
+        kept, following = [], None
+        for block in reversed(found):
+            if (_number(block[0], block[2]) not in unimportant
+                    or kept and following is kept[-1] and _introduces(block, following)):
+                kept.append(block)
+            following = block
+        kept = kept[::-1] or found
+    return "\n\n".join(text for *_, text in kept)
+
+
+def unimportant_texts(pages: DataFrame) -> DataFrame:
+    """(site, texts): for each site with a style tree, its texts of low importance."""
 
     def describe(batches):
         for batch in batches:
             rows = []
-            for host, page in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
-                nodes: dict[str, list[str]] = {}
-                found = blocks(page)
-                if not any(kind == "content" for _, kind, _ in found):
-                    for path, kind, text in found:
-                        if not kind:
-                            nodes.setdefault(path, []).append(text)
-                rows += [(host, path, len(texts), "\n".join(texts))
-                         for path, texts in nodes.items()]
-            yield pa.RecordBatch.from_pydict({
-                name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(
-                    (("host", pa.string()), ("path", pa.string()), ("n", pa.int32()),
-                     ("text", pa.string())))})
-
-    nodes = pages.where("host is not null").select("host", "html").mapInArrow(
-        describe, "host string, path string, n int, text string")
-    nodes = nodes.select("host", "path", "n", F.xxhash64("text").alias("text"))
-
-    def entropy(of: str) -> DataFrame:
-        """0 if all pages agree, 1 if no two do."""
-        counts = nodes.groupBy("host", "path", of).agg(F.count("*").alias("c"))
-        return counts.groupBy("host", "path").agg(
-            F.sum("c").alias("pages"), F.sum(F.col("c") * F.log("c")).alias("logs")).select(
-            "host", "path", "pages",
-            (1 - F.col("logs") / (F.col("pages") * F.log(F.col("pages") + 1e-9))).alias(of))
-
-    both = entropy("text").where(F.col("pages") >= LEAST_PAGES).join(
-        entropy("n").drop("pages"), ["host", "path"])
-    return both.where(F.greatest("text", "n") < IMPORTANCE).groupBy("host").agg(
-        F.collect_list("path").alias("paths"))
+            for site, page in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
+                found = [b for b in blocks(page) if b[1] != "aside"]
+                title = TITLE.search(page)
+                version = _number(title[1] if title else "",
+                                  max((text for *_, text in found), key=len, default=""))
+                # A row without a text counts the pages of a node, one without a node those of
+                # the site.
+                rows.append((site, version, None, None))
+                nodes = {path: _number(path) for path, *_ in found}
+                rows += [(site, version, node, None) for node in nodes.values()]
+                rows += {(site, version, nodes[path], _number(path, text))
+                         for path, _, text in found}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.int64()) for column in zip(*rows)] if rows
+                else [pa.array([], pa.int64())] * 4, ["site", "version", "node", "text"])
+
+    counts = pages.where("site is not null").select("site", "html").mapInArrow(
+        describe, "site long, version long, node long, text long").distinct().groupBy(
+        "site", "node", "text").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    sites = counts.where("node is null").where(F.col("n") >= LEAST_PAGES).select("site")
+    nodes = counts.where("node is not null and text is null").where(
+        F.col("n") >= LEAST_PAGES).select("site", "node", F.col("n").alias("pages"))
+    low = counts.where("text is not null").join(nodes, ["site", "node"]).where(
+        1 - F.log("n") / F.log("pages") < IMPORTANCE)
+    return sites.join(low.groupBy("site").agg(F.collect_list("text").alias("texts")),
+                      "site", "left").select("site", F.coalesce("texts", F.array().cast(
+                          "array<long>")).alias("texts"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -155,18 +189,25 @@ def extract(pages: DataFrame) -> DataFrame:
     checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                          F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    sites = unimportant_nodes(pages).checkpoint()
-    if (sites.agg(F.sum(F.size("paths"))).first()[0] or 0) <= FEW_NODES:
+    pages = pages.select("page_id", "url", "html",
+                         F.when(F.col("host").isNotNull(), F.xxhash64("host")).alias("site"))
+    sites = unimportant_texts(pages).checkpoint()
+    if (sites.agg(F.sum(F.size("texts") + 1)).first()[0] or 0) <= FEW_TEXTS:
         sites = F.broadcast(sites)
 
     def texts(batches):
         for batch in batches:
-            found = [main_text(page, frozenset(paths or ())) for page, paths in zip(
-                batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            sites, found = {None: None}, []
+            for i, (page, site) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3)))):
+                if site not in sites:
+                    low = batch.column(4)[i].as_py()
+                    sites[site] = None if low is None else frozenset(low)
+                found.append(main_text(page, sites[site]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.string()),
                  pa.array([len(t) for t in found], pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(sites, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(
+    return pages.join(sites, "site", "left").select(
+        "page_id", "url", "html", "site", "texts").mapInArrow(
         texts, "page_id long, url string, text string, n_chars long")

@@ -185,3 +185,22 @@ def test_page_text_keeps_the_article(spark):
     assert found[1]["text"] == "Fish & chips\n\nFirst bold text. Next\n\nLast"
     assert (found[2]["text"], found[3]["text"]) == ("", "plain < text")
     assert all(found[i]["text"] == prose(9, i) for i in range(10, 30))
+
+
+def test_page_text_weighs_the_texts_of_articles(spark):
+    """Made-up pages: a slogan and a sign-up line in each article, or the story beside a teaser."""
+    story = [prose(30, i) for i in range(40)]
+    pages = [(i, f"http://c.example/{i}", PAGE.format(
+        f"<article id='post-{i}'><h1>{story[i][:20]}</h1><p>We write daily</p><h2>Summary</h2>"
+        f"<p>{story[i]}</p><p>Get our letter</p></article>")) for i in range(20)]
+    pages += [(i, f"http://d.example/{i}", PAGE.format(
+        f"<article><p>Read on, {i}</p></article><div>{story[i]}</div>")) for i in range(20, 40)]
+    # The same story under many addresses is no part of the layout.
+    pages += [(i, f"http://c.example/{i}", pages[0][2]) for i in range(40, 90)]
+    found = by_id(page_text.extract(spark.createDataFrame(
+        pages, "page_id long, url string, html string")), "page_id")
+    assert [found[i]["text"] for i in range(20)] == [
+        f"{s[:20].strip()}\n\nSummary\n\n{s}" for s in story[:20]]
+    assert all(found[i]["text"] == found[0]["text"] for i in range(40, 90))
+    assert [found[i]["text"] for i in range(20, 40)] == [
+        f"Read on, {i}\n\n{story[i]}" for i in range(20, 40)]
