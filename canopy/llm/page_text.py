@@ -6,7 +6,8 @@ of a node gets an importance from the entropy of its spread over the pages that
 node: 0 for a text that stands on all of them, 1 for one that stands on a single page.
 Texts of low importance are removed, inside an article as well as outside. Branches that
 say that they are a menu or an advert go in any case, for their texts may change from page
-to page. A heading or a label stays with the text that it introduces.
+to page; but class names alone remove neither what holds the article nor a part of it. A
+heading or a label stays with the text that it introduces.
 
 Pages with the same title and the same longest text count as one page, so an article that a
 site shows under many addresses isn't taken for a part of its layout.
@@ -44,12 +45,12 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = frozenset("nav footer aside form menu dialog header".split())
+ASIDE = frozenset("nav footer aside menu dialog header".split())
 CONTENT = frozenset("article main".split())
 #: Elements whose names often belong to one page or topic: the style tree leaves them out.
 PLAIN = CONTENT | {"html", "body"}
 LABELS = frozenset("h1 h2 h3 h4 h5 h6 caption dt legend summary td th".split())
-#: Words in class, id or role names that mark a branch as no part of the article.
+#: Words in class, id or role names that mark a branch outside the article as no part of it.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disclaimer discussion footer form gdpr header menu modal nav navbar navigation "
@@ -59,7 +60,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _branch(tag: str, attributes: str, above: tuple) -> tuple:
+def _branch(tag: str, attributes: str, above: tuple, holds_article: bool) -> tuple:
     """(tag, path, kind) of an element; kind is content, aside or empty for undecided."""
     _, path, kind = above
     names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes)).lower() \
@@ -67,25 +68,41 @@ def _branch(tag: str, attributes: str, above: tuple) -> tuple:
     if tag not in INLINE:
         shown = [] if tag in PLAIN else [n for n in names.split() if not re.search(r"\d{2}", n)]
         path = "\n".join((path, " ".join((tag, *shown))))
-    if kind != "aside":
-        words = set(re.split(r"[^a-z]+", names)) if names else ()
-        if (tag in ASIDE and not (tag == "header" and kind == "content")
-                or not ASIDE_NAMES.isdisjoint(words)):
+    if kind != "aside" and not holds_article:
+        listed = (names and not kind and tag not in ("html", "body", "main")
+                  and not ASIDE_NAMES.isdisjoint({*re.split(r"[^a-z]+", names)} - {tag}))
+        if listed or tag in ASIDE and not (tag == "header" and kind):
             kind = "aside"
-        elif tag in CONTENT:
-            kind = "content"
+    if kind != "aside" and tag in CONTENT:
+        kind = "content"
     return tag, path, kind
 
 
 def blocks(page: str) -> list[tuple[str, str, str]]:
     """(path, kind, text) of each block of a page, in order."""
+    found, hidden = _parse(page, frozenset())
+    if hidden:
+        # An article in a branch with a listed name is the page's own if it is longer than all
+        # that stands outside of such branches; else it is a comment or a teaser.
+        size, holders = max(hidden.values(), key=lambda h: h[0])
+        if size > sum(len(text) for _, kind, text in found if kind != "aside"):
+            found, _ = _parse(page, holders)
+    return found
+
+
+def _parse(page: str, holders: frozenset[int]) -> tuple[list[tuple[str, str, str]], dict]:
+    """The blocks, and for each article in a removed branch its length and the places of the
+    elements that hold it. `holders` are the places of elements known to hold the article."""
     found: list[tuple[str, str, str]] = []
-    stack, parts, at = [("", "", "")], [], 0
+    hidden: dict[int, tuple[int, frozenset[int]]] = {}
+    stack, opened, parts, at = [("", "", "")], [-1], [], 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             found.append((*stack[-1][1:], text))
+            if hidden and (inside := next((o for o in opened if o in hidden), None)) is not None:
+                hidden[inside] = hidden[inside][0] + len(text), hidden[inside][1]
         parts.clear()
 
     for token in TOKEN.finditer(page):
@@ -104,14 +121,18 @@ def blocks(page: str) -> list[tuple[str, str, str]]:
             if token[2]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
-                    del stack[depth:]
+                    del stack[depth:], opened[depth:]
             elif tag not in EMPTY:
                 if stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ()):
                     stack.pop()
-                stack.append(_branch(tag, token[4], stack[-1]))
+                    opened.pop()
+                stack.append(_branch(tag, token[4], stack[-1], token.start() in holders))
+                opened.append(token.start())
+                if tag in CONTENT and stack[-1][2] == "aside":
+                    hidden[token.start()] = 0, frozenset(opened)
     parts.append(page[at:])
     end_block()
-    return found
+    return found, hidden
 
 
 def _number(*parts: str) -> int:

@@ -204,3 +204,15 @@ def test_page_text_weighs_the_texts_of_articles(spark):
     assert all(found[i]["text"] == found[0]["text"] for i in range(40, 90))
     assert [found[i]["text"] for i in range(20, 40)] == [
         f"Read on, {i}\n\n{story[i]}" for i in range(20, 40)]
+
+
+def test_page_text_survives_telling_names():
+    """Made-up pages whose class names hold words that also name menus and adverts."""
+    story, text = prose(30, 1), lambda page: page_text.main_text(page, frozenset())
+    assert text(f"<html class='no-cookie'><body class='has-sidebar'><p>{story}") == story
+    assert text(f"<form id='form1'><p>{story}</p></form>") == story
+    article = (f"<article class='no-comments'><div class='article-header'><h1>Title</h1></div>"
+               f"<section id='discussion'>{story}</section></article>")
+    for page in (article, f"<div class='with-sidebar'>{article}<div class='ad'>Buy</div></div>"):
+        assert text(page) == f"Title\n\n{story}"
+    assert text(f"<p>{story}</p><div id='comments'><article>A reader</article></div>") == story
