@@ -21,6 +21,17 @@ from canopy.session import checkpoint_root
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique `row` in the order of their ids, those without id last."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row", F.col("doc_id"))
+    checkpoint_root(docs.sparkSession)
+    return docs.withColumn("place", F.monotonically_increasing_id()).orderBy(
+        F.asc_nulls_last("doc_id"), "place").drop("place").withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in one of the corpus's languages."""
     found = languages.identify(docs, languages.learn(docs.select("doc_id", "text", "lang")))
@@ -30,23 +41,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    kept = near_copies.near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    kept = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "text")).where(
+        "kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out of each text the passages that occur earlier; what is left of a character cut
     in two goes as well. No document is dropped."""
-    left = passages.remove_repeats(docs).select("doc_id", passages.as_text("kept").alias("text"))
-    rest = docs.drop("text", "n_chars").join(left, "doc_id")
+    rows = numbered(docs)
+    left = passages.remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), passages.as_text("kept").alias("text"))
+    rest = rows.drop("text", "n_chars").join(left, "row")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents at the rates that bring each domain to its share of the tokens."""
+    """Keep documents at the rates that bring each domain to its share of the tokens, and all
+    without id."""
     rates = mixing.mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.join(rates.where("kept").select("doc_id"), "doc_id", "left_semi").select(
-        *docs.columns)
+        *docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

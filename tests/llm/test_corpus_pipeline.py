@@ -21,3 +21,16 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     texts = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(texts) == {*range(60), 103}
     assert texts[7] == rows[7][1] and len(texts[103]) < len(rows[63][1])
+
+
+def test_stages_keep_documents_without_id_and_repeated_ones_once(spark, tmp_path):
+    texts = [prose(120, i) for i in range(4)]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "a", 1) for i, t in ((None, texts[0]), (None, texts[1]), (7, texts[2]),
+                                           (7, texts[2]), (7, texts[2]), (7, texts[3]))],
+        "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert sorted(r["text"] for r in docs.collect()) == sorted(texts), name
