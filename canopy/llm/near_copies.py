@@ -122,7 +122,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def _propose(rest: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one band but different components whose signatures are alike enough.
 
-    `rest` holds band, place, blocks, first, n_shingles, component and short. Crowded bands are cut
+    `rest` holds band, blocks, first, n_shingles, component, short and bands. Crowded bands are cut
     into blocks and every two blocks meet in a task of their own, which returns only the few
     pairs that its signatures speak for.
     """
@@ -130,7 +130,8 @@ def _propose(rest: DataFrame, percent: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         ids, component, size = (table[c].to_numpy() for c in ("first", "component", "n_shingles"))
-        place = table["place"][0].as_py()
+        keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        band = table["band"][0].as_py()
         short = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(len(ids), -1)
         found = [np.zeros((2, 0), np.int64)]
         for at in range(0, len(ids), 64):
@@ -141,11 +142,12 @@ def _propose(rest: DataFrame, percent: int) -> DataFrame:
                               & (100 * small >= percent * np.maximum(size[rows, None], size)))
             for part in range(0, len(a), 1 << 15):
                 i, j = a[part: part + (1 << 15)] + at, b[part: part + (1 << 15)]
-                same = short[i] == short[j]
+                alike = (short[i] == short[j]).mean(axis=1) >= least
+                i, j = i[alike], j[alike]
                 # Pairs that share several bands are returned by the first of them alone.
-                first = same.reshape(len(i), BANDS, -1).all(axis=2).argmax(axis=1)
-                alike = (same.mean(axis=1) >= least) & (first == place)
-                found.append(np.stack([ids[i[alike]], ids[j[alike]]]))
+                first = (keys[i] == keys[j]).argmax(axis=1)
+                mine = keys[i, first] == band
+                found.append(np.stack([ids[i[mine]], ids[j[mine]]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
 
@@ -163,7 +165,7 @@ def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
     same = described.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
         F.first("short").alias("short")).checkpoint()
-    banded = same.select("first", "n_shingles", F.posexplode("bands").alias("place", "band")).checkpoint()
+    banded = same.select("first", "n_shingles", F.explode("bands").alias("band")).checkpoint()
 
     # The original of a group shares bands with more documents than its copies do with each
     # other: in each band the best-placed document leads, and each document is compared with
@@ -172,7 +174,7 @@ def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
     met = banded.join(crowds, "band")
     standing = met.groupBy("first").agg(F.sum("n").alias("standing"))
     met = met.join(standing, "first").select(
-        "band", "place", "first", "n_shingles", "standing").checkpoint()
+        "band", "first", "n_shingles", "standing").checkpoint()
     leaders = met.groupBy("band").agg(F.max(F.struct(
         "standing", F.col("first").alias("leader"), F.col("n_shingles").alias("leader_size")))
         .alias("led")).select("band", "led.leader", "led.leader_size")
@@ -185,12 +187,12 @@ def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
 
     # What still shares a band with another component is compared in full.
     placed = met.join(found.withColumnRenamed("id", "first"), "first", "left").select(
-        "band", "place", "first", "n_shingles", F.coalesce("component", "first").alias("component"))
+        "band", "first", "n_shingles", F.coalesce("component", "first").alias("component"))
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high")
     rest = placed.join(mixed.select("band", "blocks"), "band").join(
-        same.select("first", "short"), "first")
+        same.select("first", "short", "bands"), "first")
     across = _propose(rest, percent)
     more = _confirm(across.checkpoint(), docs, percent).checkpoint()
     if not more.isEmpty():

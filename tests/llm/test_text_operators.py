@@ -67,6 +67,17 @@ def test_near_copies_equal_brute_force(docs):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_in_any_shared_band(spark):
+    # The short signatures agree in all bands, the full keys only at places 5 and 6.
+    short = bytes(2 * near_copies.BANDS * near_copies.PERMUTATIONS_EACH)
+    rest = spark.createDataFrame(
+        [(band, place, 1, i, 100, i, short, [*range(100 * i, 100 * i + 5), 7, 8])
+         for place, band in ((5, 7), (6, 8)) for i in (1, 2)],
+        "band long, place int, blocks int, first long, n_shingles long, component long, "
+        "short binary, bands array<long>")
+    assert [tuple(r) for r in near_copies._propose(rest, 85).collect()] == [(1, 2)]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     found, seen = by_id(passages.remove_repeats(docs)), set()
     for i, text in enumerate(TEXTS):
