@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.llm import (byte_bpe, fingerprints, languages, mixing, near_copies, page_text, passages,
-                        quality, token_files, vector_copies)
+                        quality, resampling, token_counts, token_files, vector_copies, whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,23 @@ def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove from every document the passages of 100 bytes or more that occur earlier."""
     return passages.measure_repeats(_table(spark, source_dir, "documents"))
+
+
+def token_counts_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the tokens of every document and mark those over the context limit."""
+    return token_counts.count_tokens(
+        _table(spark, source_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def resampled_towards_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those like the benchmark texts with the best chance."""
+    drawn = resampling.draw(
+        resampling.weigh(_table(spark, source_dir, "documents"),
+                         _table(spark, source_dir, "benchmark")), _parts(spark))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
