@@ -29,14 +29,14 @@ from canopy.session import checkpoint_root
 
 BUCKETS = 10_000
 SEED, PERCENT, LEAST_WORDS = 2024, 10, 20
-#: Digits, a-z and everything beyond ASCII; A-Z are lower-cased first.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words hold digits, a-z and everything beyond ASCII; A-Z are lower-cased first.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LINE_KEY = ["line_a", "line_b"]
 
 
 def _words(text: Column) -> Column:
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def _bucket(feature: Column, buckets: int) -> Column:
