@@ -9,20 +9,23 @@ example parameters come from ``canopy.plans.examples``.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.config import CARBON_THRESHOLDS, FACT_CARBON, FACT_LOSS, FACT_PRIMARY
 from canopy.functions.names import clean_country
-from canopy.plans import (cleaning, examples, facts, profiles, quality, rebuild, releases,
-                          reports, revisions, tools, views)
+from canopy.plans import (areas, cleaning, examples, facts, history, panel_upkeep, percentiles,
+                          profiles, quality, rebuild, releases, reports, revisions, spellings,
+                          tools, views)
 from canopy.plans.facts import CARBON_VALUES, LOSS_COLUMNS, Panel
 from canopy.plans.sql import LOSS_BY_COUNTRY_ARGS, LOSS_BY_COUNTRY_STATEMENT, panel_sql
 from canopy.plans.stored import StoredPanel
 from canopy.session import shared_dir
 from canopy.sources import sheets
-from canopy.sources.tables import Build, TableStore
+from canopy.sources.tables import TableStore, delivery_stamp, new_build_id
+from canopy.sources.yearly import YearlyTable
 from canopy.streaming import revisions as stream_revisions
 
 
@@ -404,44 +407,59 @@ def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuild.read_run_log(spark, store)
 
 
-def country_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = store_for(spark, source_dir)
-    panel_df = profiles.country_panel(_panel(spark, source_dir).lf)
-    build = store.begin()
-    back = build.write("country_panel", panel_df, partition_by=["year"],
-                       sort_within=["year", "country"])
+def _written(spark: SparkSession, source_dir: str, name: str, rows: DataFrame,
+             partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a result as a table of its own, in place of its last version, and read it back."""
+    build = store_for(spark, source_dir).begin()
+    back = build.write(name, rows, partition_by=partition_by,
+                       sort_within=[*partition_by, "country"])
     build.commit()
-    return back.select(*panel_df.columns)
+    return back.select(*rows.columns)
+
+
+def country_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _written(spark, source_dir, "country_panel",
+                    profiles.country_panel(_panel(spark, source_dir).lf), ["year"])
 
 
 # ------------------------------------------------------------------- revisions
 
-def _fresh_loss_fact(spark: SparkSession, source_dir: str) -> tuple[Build, Panel]:
-    """A new loss fact that readers don't see until its corrections are applied."""
-    panel = _panel(spark, source_dir)
-    build = store_for(spark, source_dir, "corrected").begin()
-    rebuild.write_loss_fact(build, panel, quarantine=False)
-    return build, panel
+def _corrected_fact(panel: Panel, kind: str) -> YearlyTable:
+    """The written loss fact that takes corrections; built anew only if the sheet has changed."""
+    table = YearlyTable(panel.spark, store_for(panel.spark, panel.source_dir, kind).root)
+    stamp = delivery_stamp(panel.spark, panel.source_dir, ("loss_sheet", "name_aliases"))
+    if table.note.get("sheet") != stamp:
+        table.update(rebuild.with_revision_columns(panel.lf), None,
+                     {"sheet": stamp, "progress": new_build_id()},
+                     sort_within=("country", "threshold"))
+    return table
 
 
 def merge_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    build, panel = _fresh_loss_fact(spark, source_dir)
-    revs = revisions.clean_revisions(panel.revisions, panel.aliases)
-    revisions.merge_into_stored(spark, build.path(FACT_LOSS), revs,
-                                build.root + "/loss_revisions_rejected")
-    build.commit()
-    return revisions.merged_view(spark.read.parquet(build.path(FACT_LOSS)))
+    """Apply the delivered corrections to the written loss fact; applied ones write nothing."""
+    panel = _panel(spark, source_dir)
+    table = _corrected_fact(panel, "corrected")
+    revisions.merge_into(table, _cleaned_revisions(panel), f"{table.root}/_rejected")
+    return revisions.merged_view(table.read())
 
 
 def stream_loss_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    build, panel = _fresh_loss_fact(spark, source_dir)
-    query = stream_revisions.start_revision_merge(
-        spark, stream_revisions.delivered_revisions(spark, source_dir), panel.aliases,
-        build.path(FACT_LOSS), build.root + "/loss_revisions_rejected",
-        build.root + "/_revision_stream_checkpoint")
-    query.awaitTermination()
-    build.commit()
-    return revisions.merged_view(spark.read.parquet(build.path(FACT_LOSS)))
+    """Apply corrections as files of them arrive, going on where the last run stopped."""
+    panel = _panel(spark, source_dir)
+    table = _corrected_fact(panel, "streamed")
+    progress = f"{table.root}/_progress/{table.note['progress']}"
+    stream_revisions.start_revision_merge(
+        stream_revisions.delivered_revisions(spark, source_dir), panel.aliases, table,
+        f"{table.root}/_rejected", progress).awaitTermination()
+    return revisions.merged_view(table.read())
+
+
+def refresh_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the written country panel up to all delivered corrections, batch by batch."""
+    panel = _panel(spark, source_dir)
+    stamp = delivery_stamp(spark, source_dir, ("loss_sheet", "name_aliases"))
+    table = YearlyTable(spark, f"{store_for(spark, source_dir, 'panel').root}/{stamp}")
+    return panel_upkeep.refresh(table, panel.lf, _cleaned_revisions(panel))
 
 
 def _cleaned_revisions(p: Panel) -> DataFrame:
@@ -473,17 +491,76 @@ def append_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def corrected_release(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all corrections, then publish the analysis views made from them."""
     merge_loss_revisions(spark, source_dir)
-    lf = store_for(spark, source_dir, "corrected").read(FACT_LOSS).select(*LOSS_COLUMNS)
     p = _panel(spark, source_dir)
+    lf = _corrected_fact(p, "corrected").read().select(*LOSS_COLUMNS)
     return releases.publish_views(store_for(spark, source_dir, "release").begin(), lf, p.pf, p.cf)
 
 
 def check_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the rates of the newest corrected loss fact as they are stored."""
-    store = store_for(spark, source_dir, "corrected")
-    if store.path(FACT_LOSS) is None:
+    table = YearlyTable(spark, store_for(spark, source_dir, "corrected").root)
+    if not table.exists():
         merge_loss_revisions(spark, source_dir)
-    return quality.check_rate(store.read(FACT_LOSS))
+    return quality.check_rate(table.read())
+
+
+def recover_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write, for data owners to confirm, which units the rejected corrections meant."""
+    p = _panel(spark, source_dir)
+    return _written(spark, source_dir, "recovery_proposals",
+                    spellings.recover_rejected(_cleaned_revisions(p), p.lf))
+
+
+def suggest_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _panel(spark, source_dir)
+    return spellings.suggest_aliases([p.loss_sheet, p.primary_sheet, p.carbon_sheet, p.revisions],
+                                     p.aliases)
+
+
+# --------------------------------------------------------------- unit histories
+
+def loss_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.loss_outliers(_panel(spark, source_dir).lf)
+
+
+def trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.trend_breaks(_panel(spark, source_dir).lf)
+
+
+def robust_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.robust_trend(_panel(spark, source_dir).lf)
+
+
+def forest_left(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.forest_left(_panel(spark, source_dir).lf)
+
+
+def admin_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return areas.admin_drilldown(_panel(spark, source_dir).lf)
+
+
+def small_high_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    p, y = _at_latest(spark, source_dir)
+    return areas.small_high_rate(p.loss_fact([y]), year=y)
+
+
+def unit_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the three facts as one flat table, partitioned by year."""
+    p = _panel(spark, source_dir)
+    return _written(spark, source_dir, "unit_panel",
+                    areas.unit_panel(p.lf, p.pf, p.cf, p.members), ["year"])
+
+
+def rate_percentiles_any_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer every span of years from the written yearly summaries, adding years they lack."""
+    p = _panel(spark, source_dir)
+    stamp = delivery_stamp(spark, source_dir, ("loss_sheet", "name_aliases"))
+    table = YearlyTable(spark, f"{store_for(spark, source_dir, 'summaries').root}/{stamp}")
+    years = sorted(r.year for r in p.lf.select("year").distinct().collect())
+    percentiles.add_years(table, p.lf, years)
+    if not table.exists():
+        return percentiles.any_span(percentiles.yearly_summaries(p.lf), [0])
+    return percentiles.any_span(table.read(), years)
 
 
 # ------------------------------------------------------------- profiles, health

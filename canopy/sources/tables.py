@@ -18,6 +18,7 @@ on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -55,6 +56,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def delivery_stamp(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> str:
+    """A mark that changes when the files of any of the tables do (names, sizes or times)."""
+    found = []
+    for table in tables:
+        fs, p = _fs(spark, f"{source_dir.rstrip('/')}/{table}.parquet")
+        for f in fs.listStatus(p) if fs.exists(p) else []:
+            found.append((table, f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
+
+
 def new_build_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from canopy.plans.revisions import clean_revisions, merge_into_stored
+from canopy.plans.revisions import clean_revisions, merge_into
 from canopy.sources.sheets import REVISIONS_SCHEMA
 from canopy.sources.tables import is_folder
+from canopy.sources.yearly import YearlyTable
 
 
 def revision_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
@@ -36,10 +37,10 @@ def delivered_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revision_stream(spark, source_dir, "loss_revisions.parquet")
 
 
-def start_revision_merge(spark: SparkSession, stream: DataFrame, aliases: DataFrame,
-                         stored_path: str, rejected_dir: str, checkpoint_location: str,
+def start_revision_merge(stream: DataFrame, aliases: DataFrame, table: YearlyTable,
+                         rejected_dir: str, checkpoint_location: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the merge query; each micro-batch upserts into ``stored_path``.
+    """Start the merge query; each micro-batch upserts into ``table``.
 
     Rejected revisions of micro-batch ``n`` are written to
     ``<rejected_dir>/batch=<n>`` (replaced if the batch runs again).
@@ -49,7 +50,7 @@ def start_revision_merge(spark: SparkSession, stream: DataFrame, aliases: DataFr
         if batch.isEmpty():
             return
         revisions = clean_revisions(batch, aliases)
-        merge_into_stored(spark, stored_path, revisions, f"{rejected_dir}/batch={batch_id}")
+        merge_into(table, revisions, f"{rejected_dir}/batch={batch_id}")
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_location))

@@ -10,7 +10,7 @@ from canopy import jobs
 from canopy.plans.facts import Panel
 from canopy.sources.tables import TableStore
 from canopy.plans import rebuild
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir
 
 
 def test_loss_rate_quantiles_within_rank_error(spark):
@@ -135,5 +135,5 @@ def test_stored_panel_answers_like_the_sheets_and_prunes_years(spark, tmp_path):
         assert [tuple(r) for r in a] == [tuple(r) for r in b]
     plan = tools.rank_value(stored.lf, year=2020)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
-    assert sorted(map(tuple, tools.share_pairs(stored.lf, stored.pf).collect()), key=str) == \
-        sorted(map(tuple, tools.share_pairs(lazy.lf, lazy.pf).collect()), key=str)
+    assert_same_rows(tools.share_pairs(stored.lf, stored.pf),
+                     tools.share_pairs(lazy.lf, lazy.pf).toPandas())

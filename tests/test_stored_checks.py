@@ -1,19 +1,23 @@
 """Checks of written tables must see what is stored, and the stream must read whole tables."""
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
 
 from canopy import jobs
 from canopy.config import FACT_LOSS, FACT_PRIMARY
-from tests.support import data_dir
+from canopy.sources.yearly import YearlyTable
+from tests.support import TABLES, data_dir
 
 
 def _delivery(spark, tmp_path):
     """A copy of the smallest delivery whose revisions are a folder of part files."""
     source = f"{tmp_path}/delivery"
-    shutil.copytree(data_dir("sf0.001"), source, copy_function=shutil.copyfile,
-                    ignore=lambda _, names: [n for n in names if n == "loss_revisions.parquet"])
+    os.mkdir(source)
+    for table in TABLES:
+        if table != "loss_revisions":
+            shutil.copyfile(f"{data_dir('sf0.001')}/{table}.parquet", f"{source}/{table}.parquet")
     spark.read.parquet(f"{data_dir('sf0.001')}/loss_revisions.parquet").repartition(3).write.parquet(
         f"{source}/loss_revisions.parquet")
     return source
@@ -30,16 +34,14 @@ def test_stream_reads_a_folder_of_part_files(spark, tmp_path):
 def test_checks_report_what_is_stored(spark, tmp_path):
     source = _delivery(spark, tmp_path)
     assert jobs.check_rate(spark, source).count() == 0
-    store = jobs.store_for(spark, source, "corrected")
-    rows = store.read(FACT_LOSS)
+    table = YearlyTable(spark, jobs.store_for(spark, source, "corrected").root)
+    rows = table.read()
     spoilt = rows.where("loss_rate_pct > 1").select("country", "subnational1", "subnational2", "year",
                                                     "threshold").limit(1)
     spoilt = spoilt.withColumn("spoilt", F.lit(True)).checkpoint()
-    build = store.begin()
-    build.write(FACT_LOSS, rows.join(spoilt, spoilt.columns[:-1], "left").withColumn(
+    table.update(rows.join(spoilt, spoilt.columns[:-1], "left").withColumn(
         "loss_rate_pct", F.col("loss_rate_pct") + F.when(F.col("spoilt"), 1.0).otherwise(0.0))
-        .drop("spoilt"))
-    build.commit()
+        .drop("spoilt"), None, table.note)
     assert jobs.check_rate(spark, source).count() == 1
 
     assert jobs.facts_health(spark, source).count() > 0
