@@ -75,26 +75,24 @@ class LanguageFilter:
     def build(cls, learnt: pd.DataFrame, commonest: str) -> LanguageFilter:
         """`learnt` holds lang, gram and rate: the share of the language's n-grams it makes up."""
         names = sorted(learnt["lang"].unique())
-        if len(names) > 64:
-            raise ValueError("one filter holds at most 64 languages")
-        slots = np.zeros(1 << SLOT_BITS, np.uint64)
+        slots = np.zeros((-(-len(names) // 64), 1 << SLOT_BITS), np.uint64)
         for i, name in enumerate(names):
             for at in cls.places(learnt.loc[learnt["lang"] == name, "gram"].to_numpy(
                     np.int64).view(np.uint64)):
-                slots[at] |= np.uint64(1 << i)
+                slots[i // 64, at] |= np.uint64(1 << i % 64)
         covered = learnt.groupby("lang")["rate"].sum()
         return cls(names, slots, covered[names].to_numpy(), names.index(commonest))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         keys, owner, lettered = grams(texts)
-        found = np.full(len(keys), np.uint64(2**64 - 1))
+        found = np.full((len(self.slots), len(keys)), np.uint64(2**64 - 1))
         for at in self.places(keys):
-            found &= self.slots[at]
+            found &= self.slots[:, at]
         total = np.bincount(owner, minlength=len(texts))
         hits = np.empty((len(texts), len(self.names)))
         for i in range(len(self.names)):
-            bit = (found >> np.uint64(i)) & np.uint64(1)
-            by_chance = np.mean((self.slots >> np.uint64(i)) & np.uint64(1)) ** HASHES
+            bit = (found[i // 64] >> np.uint64(i % 64)) & np.uint64(1)
+            by_chance = np.mean((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) ** HASHES
             counted = np.bincount(owner, weights=bit, minlength=len(texts))
             hits[:, i] = np.maximum(counted - by_chance * total, 0) / (1 - by_chance)
         hits /= np.maximum(self.expected, 1e-9)
@@ -137,11 +135,13 @@ def learn(labelled: DataFrame, teachers: int = TEACHERS) -> LanguageFilter | Non
     order = Window.partitionBy("lang").orderBy(F.desc("rate"), "gram")
     learnt = (own.withColumn("place", F.row_number().over(order)).where(F.col("place") <= GRAMS)
               .select("lang", "gram", "rate").toPandas())
-    return LanguageFilter.build(learnt, max(sorted(sizes), key=sizes.get)) if len(learnt) else None
+    usable = sorted(learnt["lang"].unique())
+    return LanguageFilter.build(learnt, max(usable, key=sizes.get)) if usable else None
 
 
-def identify(docs: DataFrame, languages: LanguageFilter | None) -> DataFrame:
-    """Add lang_pred and score, from the text alone."""
+def identify(docs: DataFrame, languages: LanguageFilter | None,
+             added: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score, from the text alone; `added` names the two columns."""
     at = docs.columns.index("text")
 
     def predict(batches):
@@ -153,11 +153,11 @@ def identify(docs: DataFrame, languages: LanguageFilter | None) -> DataFrame:
                     names, scores = languages.predict(batch.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
-                    [*batch.schema.names, "lang_pred", "score"])
+                    [*batch.schema.names, *added])
 
     return docs.mapInArrow(predict, StructType([
-        *docs.schema.fields, StructField("lang_pred", StringType()),
-        StructField("score", DoubleType())]))
+        *docs.schema.fields, StructField(added[0], StringType()),
+        StructField(added[1], DoubleType())]))
 
 
 def held_out(folds: int, fold: int) -> Column:

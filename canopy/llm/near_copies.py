@@ -7,9 +7,10 @@ full shingle sets.
 
 Documents with equal shingle sets are folded to the first of them before anything is
 compared, so copies cost one row each. Each document is first compared
-only with the leading document of the bands it is in; afterwards the pairs that join different
-components, and only those, are compared too. No link between components is missed,
-and a large group of near copies needs about one comparison for each member.
+only with the leading document of the bands it is in. Afterwards the documents of a leader
+meet as shingle sets, cut into blocks of bounded size, and those of different components are
+compared in full where they meet. A task returns only links that join two components, so a
+large group of near copies makes about as many rows as it has members.
 
 Defined cases: a NULL or empty text has no shingles and is linked with nothing; a text
 of fewer than five words is one shingle; extra columns are ignored.
@@ -31,9 +32,8 @@ LIKENESS = 85
 #: At a likeness of 0.85 all bands of a pair differ once in 10^8 pairs.
 BANDS, PERMUTATIONS_EACH = 40, 3
 ROWS_AT_ONCE = 4096
-#: Over four standard deviations of a likeness estimated from a signature.
-MARGIN = 0.1
-BLOCK = 2048
+#: Documents and shingles of one block; two blocks meet in a task.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -50,11 +50,6 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def short_signatures(full: np.ndarray) -> np.ndarray:
-    """One byte for each minimum and maximum, enough to estimate a likeness."""
-    return (mix(full) >> np.uint64(56)).astype(np.uint8).reshape(len(full), -1)
-
-
 def band_keys(full: np.ndarray) -> np.ndarray:
     """One key for each document and band; equal keys propose a pair."""
     weights = constants(2 * PERMUTATIONS_EACH, seed=2)
@@ -64,7 +59,7 @@ def band_keys(full: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, content, bands, short): content is a hash of the whole shingle set."""
+    """(doc_id, n_shingles, content, bands): content is a hash of the whole shingle set."""
 
     def describe(batches):
         for batch in batches:
@@ -73,20 +68,18 @@ def _describe(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(texts)
                 content = [int(mix(s).sum(dtype=np.uint64)) - 2**63 if len(s) else None
                            for s in sets]
-                full = signatures(sets)
-                keys = band_keys(full)
+                keys = band_keys(signatures(sets))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(content, pa.int64()), pa.ListArray.from_arrays(
                          pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)),
-                         pa.array(keys.reshape(-1))),
-                     pa.array([row.tobytes() for row in short_signatures(full)], pa.binary())],
-                    ["doc_id", "n_shingles", "content", "bands", "short"])
+                         pa.array(keys.reshape(-1)))],
+                    ["doc_id", "n_shingles", "content", "bands"])
                 done += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
-        describe, "doc_id long, n_shingles long, content long, bands array<long>, short binary")
+        describe, "doc_id long, n_shingles long, content long, bands array<long>")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -119,43 +112,88 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
-def _propose(rest: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one band but different components whose signatures are alike enough.
+class Postings:
+    """Which of some shingle sets hold a given shingle."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles, self.first = np.unique(shingles[order], return_index=True)
+        self.last = np.r_[self.first[1:], len(shingles)]
+
+    def shared(self, one: np.ndarray) -> np.ndarray:
+        """How many shingles each set has in common with `one`."""
+        at = np.minimum(np.searchsorted(self.shingles, one), len(self.shingles) - 1)
+        at = at[self.shingles[at] == one]
+        length = self.last[at] - self.first[at]
+        skip = np.repeat(self.first[at] - np.cumsum(length) + length, length)
+        return np.bincount(self.owner[skip + np.arange(length.sum())], minlength=len(self.sizes))
 
-    `rest` holds band, blocks, first, n_shingles, component, short and bands. Crowded bands are cut
-    into blocks and every two blocks meet in a task of their own, which returns only the few
-    pairs that its signatures speak for.
+
+def joining_links(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray],
+                  in_low: np.ndarray, in_high: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the two blocks that join components: one for each two that are joined.
+
+    Members of the largest component are compared with the others only.
+    """
+    names, place = np.unique(component, return_inverse=True)
+    root = np.arange(len(names))
+    minor = place != np.bincount(place).argmax()
+    found = []
+    for mine, theirs in ((in_low & minor, in_high), (in_high & minor, in_low & ~minor)):
+        rows, others = np.flatnonzero(mine), np.flatnonzero(theirs)
+        if not len(rows) or not len(others):
+            continue
+        postings = Postings([sets[j] for j in others])
+        for i in rows:
+            both = postings.shared(sets[i])
+            alike = 100 * both >= percent * (len(sets[i]) + postings.sizes - both)
+            for j in others[alike]:
+                a, b = root[place[i]], root[place[j]]
+                if a != b:
+                    root[root == b] = a
+                    found.append((int(ids[i]), int(ids[j])))
+    return found
+
+
+def _across(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components, among the documents of each leader.
+
+    `members` holds leader, first, n_shingles and component.
     """
-    least = percent / 100 - MARGIN
+    def condense(batches):
+        for batch in batches:
+            ids, done = batch.column(0), 0
+            for texts in in_slices(batch.column(1).to_pylist()):
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(done, len(texts)),
+                     pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())],
+                    ["first", "shingles"])
+                done += len(texts)
 
     def meet(table: pa.Table) -> pa.Table:
-        ids, component, size = (table[c].to_numpy() for c in ("first", "component", "n_shingles"))
-        keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        band = table["band"][0].as_py()
-        short = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        found = [np.zeros((2, 0), np.int64)]
-        for at in range(0, len(ids), 64):
-            rows = slice(at, at + 64)
-            small = np.minimum(size[rows, None], size[None, :])
-            a, b = np.nonzero((component[rows, None] != component[None, :])
-                              & (ids[rows, None] < ids[None, :])
-                              & (100 * small >= percent * np.maximum(size[rows, None], size)))
-            for part in range(0, len(a), 1 << 15):
-                i, j = a[part: part + (1 << 15)] + at, b[part: part + (1 << 15)]
-                alike = (short[i] == short[j]).mean(axis=1) >= least
-                i, j = i[alike], j[alike]
-                # Pairs that share several bands are returned by the first of them alone.
-                first = (keys[i] == keys[j]).argmax(axis=1)
-                mine = keys[i, first] == band
-                found.append(np.stack([ids[i[mine]], ids[j[mine]]]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
-
+        ids, component, own = (table[c].to_numpy() for c in ("first", "component", "own"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        links = joining_links(ids, component, sets, own == table["low"][0].as_py(),
+                              own == table["high"][0].as_py(), percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    mixed = members.groupBy("leader").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+        .alias("blocks")).where("least < most").select("leader", "blocks")
+    rest = members.join(mixed, "leader").select("leader", "first", "component", "blocks").checkpoint()
+    wanted = rest.select(F.col("first").alias("doc_id")).distinct()
+    sets = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(
+        wanted, "doc_id").mapInArrow(condense, "first long, shingles binary")
     own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    return (rest.withColumn("own", own)
+    return (rest.join(sets, "first").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .groupBy("band", "low", "high").applyInArrow(meet, "a long, b long"))
+            .groupBy("leader", "low", "high").applyInArrow(meet, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
@@ -163,9 +201,8 @@ def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     described = _describe(docs).checkpoint()
     same = described.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
-        F.first("short").alias("short")).checkpoint()
-    banded = same.select("first", "n_shingles", F.explode("bands").alias("band")).checkpoint()
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands")).checkpoint()
+    banded = same.select("first", "n_shingles", F.explode("bands").alias("band"))
 
     # The original of a group shares bands with more documents than its copies do with each
     # other: in each band the best-placed document leads, and each document is compared with
@@ -178,23 +215,19 @@ def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:
     leaders = met.groupBy("band").agg(F.max(F.struct(
         "standing", F.col("first").alias("leader"), F.col("n_shingles").alias("leader_size")))
         .alias("led")).select("band", "led.leader", "led.leader_size")
-    pairs = (met.join(leaders, "band").where("first != leader")
+    # A pair that shares a band also shares its leader.
+    members = met.join(leaders, "band").groupBy(
+        "first", "n_shingles", "leader", "leader_size").count().checkpoint()
+    pairs = (members.where("first != leader")
              .where(_sizes_allow("n_shingles", "leader_size", percent))
-             .groupBy(F.col("first").alias("b"), F.col("leader").alias("a")).count()
+             .select(F.col("first").alias("b"), F.col("leader").alias("a"), "count")
              .groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b"))
     links = _confirm(pairs.checkpoint(), docs, percent).checkpoint()
     found = connected_components(links)
 
-    # What still shares a band with another component is compared in full.
-    placed = met.join(found.withColumnRenamed("id", "first"), "first", "left").select(
-        "band", "first", "n_shingles", F.coalesce("component", "first").alias("component"))
-    mixed = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high")
-    rest = placed.join(mixed.select("band", "blocks"), "band").join(
-        same.select("first", "short", "bands"), "first")
-    across = _propose(rest, percent)
-    more = _confirm(across.checkpoint(), docs, percent).checkpoint()
+    placed = members.join(found.withColumnRenamed("id", "first"), "first", "left").select(
+        "leader", "first", "n_shingles", F.coalesce("component", "first").alias("component"))
+    more = _across(placed, docs, percent).checkpoint()
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 

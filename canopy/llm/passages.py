@@ -271,7 +271,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def as_text(kept: str) -> Column:
     """The bytes left as text, without the stray bytes of characters that were cut in two."""
-    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+    return F.pandas_udf(lambda texts: texts.map(lambda t: t.decode(errors="ignore")), "string")(kept)
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:

@@ -34,3 +34,18 @@ def test_stages_keep_documents_without_id_and_repeated_ones_once(spark, tmp_path
     for name, stage in corpus_pipeline.STAGES[1:-1]:
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
         assert sorted(r["text"] for r in docs.collect()) == sorted(texts), name
+
+
+def test_stages_change_clean_texts_and_columns_of_their_own_names_not(spark, tmp_path):
+    """Made-up documents with replacement characters, a very short text and clashing columns."""
+    texts = [prose(60, i) + " \ufffd end" for i in range(5)] + ["Qx"]
+    columns = "row int, lang_pred string, score double, kept boolean, domains int"
+    docs = spark.createDataFrame(
+        [(i, t, "en", "a", len(t), i, "x", 0.5, False, 3) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, n_chars long, " + columns)
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    rows = sorted(map(tuple, docs.collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert sorted(map(tuple, docs.collect())) == rows, name

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,15 +68,50 @@ def test_near_copies_equal_brute_force(docs):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
-def test_near_copies_meet_in_any_shared_band(spark):
-    # The short signatures agree in all bands, the full keys only at places 5 and 6.
-    short = bytes(2 * near_copies.BANDS * near_copies.PERMUTATIONS_EACH)
-    rest = spark.createDataFrame(
-        [(band, place, 1, i, 100, i, short, [*range(100 * i, 100 * i + 5), 7, 8])
-         for place, band in ((5, 7), (6, 8)) for i in (1, 2)],
-        "band long, place int, blocks int, first long, n_shingles long, component long, "
-        "short binary, bands array<long>")
-    assert [tuple(r) for r in near_copies._propose(rest, 85).collect()] == [(1, 2)]
+def roots(sets, percent):
+    """Brute force: the least id of each component of sets that are alike enough."""
+    hold, root = {}, {i: i for i in sets}
+    for i, found in sets.items():
+        for shingle in found:
+            hold.setdefault(shingle, []).append(i)
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, found in sets.items():
+        both = Counter(j for shingle in found for j in hold[shingle] if j < i)
+        for j, n in both.items():
+            if 100 * n >= percent * (len(found) + len(sets[j]) - n):
+                a, b = sorted((top(i), top(j)))
+                root[b] = a
+    return {i: top(i) for i in sets}
+
+
+def test_a_crowd_of_near_copies_around_the_limit(spark, monkeypatch):
+    """Thousands of edits of one text, most of them too far from it but near to each other."""
+    monkeypatch.setattr(near_copies, "BLOCK", 500)
+    pick, base = random.Random(11), prose(90, 70).split()
+    texts = []
+    for _ in range(2500):
+        words = list(base)
+        for _ in range(pick.randint(0, 5)):
+            words[pick.randrange(90) // 3 * 3] = pick.choice("xyz")
+        texts.append(" ".join(words))
+    crowd = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(crowd).collect()}
+    assert found == roots({i: shingles(t) for i, t in enumerate(texts)}, 85)
+    assert 20 < len(set(found.values())) < 2500
+
+
+def test_blocks_return_one_link_for_each_two_components(spark):
+    sets = [np.arange(i % 3, 100, dtype=np.uint64) for i in range(30)] + [np.arange(500, 600, dtype=np.uint64)]
+    ids, low = np.arange(31) + 7, np.arange(31) % 2 == 0
+    whole = np.ones(31, bool)
+    assert len(near_copies.joining_links(ids, ids, sets, whole, whole, 85)) == 29
+    links = near_copies.joining_links(ids, np.r_[np.zeros(29, int), 1, 2], sets, low, ~low, 85)
+    assert len(links) == 1 and 36 in links[0]
 
 
 def test_repeated_passages_equal_brute_force(docs):
@@ -154,6 +190,16 @@ def test_languages_on_held_out_texts(spark):
     assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
 
 
+def test_many_languages_and_one_without_usable_texts(spark):
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 70 * 6)]
+    rows = [(i, "".join(random.Random(i).choice(letters[6 * (i % 70):][:6]) for _ in range(80)),
+             f"l{i % 70:02}") for i in range(700)] + [(900 + i, f"{i}", "digits") for i in range(99)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(languages.identify(docs, languages.learn(docs)))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows[:700])
+    assert all(found[i]["lang_pred"] == "und" for i, *_ in rows[700:])
+
+
 def test_quality_on_held_out_labels(spark):
     rows = [(i, prose(60, i) if i % 3 else prose(60, i).upper().replace(" ", "!! ")) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
