@@ -17,43 +17,43 @@ from pyspark.sql import functions as F
 from canopy.llm import byte_bpe, languages, mixing, near_copies, passages
 from canopy.session import checkpoint_root
 
-#: Texts whose best language has a smaller share of the evidence are in no language for sure.
-LEAST_LANGUAGE_SCORE = 0.3
+#: A column of the stages' own, beside whatever columns the documents have.
+ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique `row` in the order of their ids, those without id last."""
+    """The documents with a unique number in the order of their ids, those without id last."""
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
-        return docs.withColumn("row", F.col("doc_id"))
+        return docs.withColumn(ROW, F.col("doc_id"))
     checkpoint_root(docs.sparkSession)
-    return docs.withColumn("place", F.monotonically_increasing_id()).orderBy(
-        F.asc_nulls_last("doc_id"), "place").drop("place").withColumn(
-        "row", F.monotonically_increasing_id()).checkpoint()
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(
+        F.asc_nulls_last("doc_id"), ROW).withColumn(
+        ROW, F.monotonically_increasing_id()).checkpoint()
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the corpus's languages."""
-    found = languages.identify(docs, languages.learn(docs.select("doc_id", "text", "lang")))
-    return found.where((F.col("lang_pred") != languages.UNKNOWN)
-                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    """Keep the documents that have a language: those whose text holds letters."""
+    found = languages.identify(docs, languages.learn(docs.select("doc_id", "text", "lang")),
+                               ("__language", "__score"))
+    return found.where(F.col("__language") != languages.UNKNOWN).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     rows = numbered(docs)
-    kept = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "text")).where(
-        "kept").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    kept = near_copies.near_copies(rows.select(F.col(ROW).alias("doc_id"), "text")).where(
+        "kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out of each text the passages that occur earlier; what is left of a character cut
     in two goes as well. No document is dropped."""
     rows = numbered(docs)
-    left = passages.remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row"), passages.as_text("kept").alias("text"))
-    rest = rows.drop("text", "n_chars").join(left, "row")
+    left = passages.remove_repeats(rows.select(F.col(ROW).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW), passages.as_text("kept").alias("text"))
+    rest = rows.drop("text", "n_chars").join(left, ROW)
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
