@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from canopy.llm.hashing import constants, mix
+from canopy.llm.hashing import constants, in_slices, mix
 
 GRAM = 4
 SLOT_BITS, HASHES = 18, 3
@@ -146,11 +146,13 @@ def identify(docs: DataFrame, languages: LanguageFilter | None,
 
     def predict(batches):
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
+            start = 0
+            for texts in in_slices(t.as_py() or "" for t in whole.column(at)):
+                batch = whole.slice(start, len(texts))
+                start += len(texts)
                 names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
                 if languages is not None:
-                    names, scores = languages.predict(batch.column(at).to_pylist())
+                    names, scores = languages.predict(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                     [*batch.schema.names, *added])

@@ -64,7 +64,7 @@ def _describe(docs: DataFrame) -> DataFrame:
     def describe(batches):
         for batch in batches:
             ids, done = batch.column(0), 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(t.as_py() for t in batch.column(1)):
                 sets = shingle_sets(texts)
                 content = [int(mix(s).sum(dtype=np.uint64)) - 2**63 if len(s) else None
                            for s in sets]
@@ -88,21 +88,20 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     def compress(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(pack_text, batch.column(1).to_pylist()),
+                [batch.column(0), pa.array((pack_text(t.as_py()) for t in batch.column(1)),
                                            pa.binary())], ["id", "text"])
 
     def compare(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                left, right = (shingle_sets([unpack_text(t) for t in part.column(i).to_pylist()])
-                               for i in (2, 3))
-                shared = [len(np.intersect1d(a, b, assume_unique=True))
-                          for a, b in zip(left, right)]
-                alike = [100 * n >= percent * (len(a) + len(b) - n)
-                         for n, a, b in zip(shared, left, right)]
-                yield pa.RecordBatch.from_arrays(part.columns[:2], ["a", "b"]).filter(
-                    pa.array(alike, pa.bool_()))
+            texts = (unpack_text(t.as_py()) for pair in zip(batch.column(2), batch.column(3))
+                     for t in pair)
+            sets = (found for run in in_slices(texts) for found in shingle_sets(run))
+            alike = []
+            for left, right in zip(sets, sets):
+                both = len(np.intersect1d(left, right, assume_unique=True))
+                alike.append(100 * both >= percent * (len(left) + len(right) - both))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(
+                pa.array(alike, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
@@ -166,7 +165,7 @@ def _across(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     def condense(batches):
         for batch in batches:
             ids, done = batch.column(0), 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(t.as_py() for t in batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(done, len(texts)),
                      pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())],

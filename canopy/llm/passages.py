@@ -270,8 +270,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def as_text(kept: str) -> Column:
-    """The bytes left as text, without the stray bytes of characters that were cut in two."""
-    return F.pandas_udf(lambda texts: texts.map(lambda t: t.decode(errors="ignore")), "string")(kept)
+    """The bytes left as text, without the stray bytes of characters that were cut in two.
+
+    Replacement characters that the text had itself are written differently while the stray
+    bytes, which become such characters, are taken out.
+    """
+    text = F.col(kept).cast("string")
+    for old, new in (("\ufdd0", "\ufdd0a"), ("\ufffd", "\ufdd0b")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in (("\ufffd", ""), ("\ufdd0b", "\ufffd"), ("\ufdd0a", "\ufdd0")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:

@@ -129,6 +129,14 @@ def test_repeated_passages_equal_brute_force(docs):
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_cut_characters_go_and_replacement_characters_stay(spark):
+    whole = "a\ufffdb \ufdd0b\ufdd0a é漢😀 \ufffd"
+    cuts = ["漢".encode()[1:] + whole.encode(), whole.encode() + "😀".encode()[:3],
+            b"\xc3" + whole.encode() + b"\xe6\xbc", whole.encode()]
+    table = spark.createDataFrame([(bytearray(c),) for c in cuts], "kept binary")
+    assert {r[0] for r in table.select(passages.as_text("kept")).collect()} == {whole}
+
+
 def test_byte_bpe_equals_the_library(docs):
     import tiktoken
 
