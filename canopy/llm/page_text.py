@@ -4,8 +4,10 @@ Pages are cut into blocks of text, each with its path of element names and class
 pages of a host are merged into one style tree, with a node for each path, and each text
 of a node gets an importance from the entropy of its spread over the pages that have the
 node: 0 for a text that stands on all of them, 1 for one that stands on a single page.
-Texts of low importance are removed, inside an article as well as outside. Branches that
-say that they are a menu or an advert go in any case, for their texts may change from page
+Texts of low importance are removed. Inside an article that takes more: the text must stand at
+the same place, counted from the start or the end of the article, on most pages, as slogans
+and sign-up lines do; ingredients, table cells and list items may repeat. Forms go unless
+they hold the page. Branches that say that they are a menu or an advert go in any case, for their texts may change from page
 to page; but class names alone remove neither what holds the article nor a part of it. A
 heading or a label stays with the text that it introduces.
 
@@ -31,16 +33,19 @@ from pyspark.sql import functions as F
 from canopy.session import checkpoint_root
 
 LEAST_PAGES, IMPORTANCE = 8, 0.3
+#: Share of the pages on which an article's text stands at the same place if it is layout.
+MOST = 0.5
 #: Low-importance texts are sent to every task up to this number, and joined by site beyond it.
 FEW_TEXTS = 50_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|head|select|textarea|button)\b[^>]*>"
+    r"|<(script|style|noscript|template|svg|iframe|head|title|select|textarea|button)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+IN_FORM = re.compile(r"\nform(?:\s|$)")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -87,7 +92,11 @@ def blocks(page: str) -> list[tuple[str, str, str]]:
         size, holders = max(hidden.values(), key=lambda h: h[0])
         if size > sum(len(text) for _, kind, text in found if kind != "aside"):
             found, _ = _parse(page, holders)
-    return found
+    in_form = [kind != "aside" and bool(IN_FORM.search(path)) for path, kind, _ in found]
+    size = sum(len(text) * (1 if inside else -1)
+               for inside, (_, kind, text) in zip(in_form, found) if kind != "aside")
+    return found if size > 0 else [(path, "aside" if inside else kind, text)
+                                   for inside, (path, kind, text) in zip(in_form, found)]
 
 
 def _parse(page: str, holders: frozenset[int]) -> tuple[list[tuple[str, str, str]], dict]:
@@ -141,6 +150,20 @@ def _number(*parts: str) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
+def _marks(found: list[tuple[str, str, str]]) -> list[tuple[int, ...]]:
+    """The numbers by which the texts of a page are known on its site.
+
+    Outside an article that is one for each text at its path; inside, one for its place from
+    the start of the article and one for its place from the end.
+    """
+    length, at, marks = sum(1 for _, kind, _ in found if kind), 0, []
+    for path, kind, text in found:
+        marks.append((_number(path, text, f"+{at}"), _number(path, text, f"-{length - at}")) if kind
+                     else (_number(path, text),))
+        at += bool(kind)
+    return marks
+
+
 def _introduces(label: tuple[str, str, str], following: tuple[str, str, str]) -> bool:
     """Whether a block is a heading or label of the one after it."""
     path, kind, _ = label
@@ -161,8 +184,8 @@ def main_text(page: str, unimportant: frozenset[int] | None) -> str:
             else found
     else:
         kept, following = [], None
-        for block in reversed(found):
-            if (_number(block[0], block[2]) not in unimportant
+        for block, marks in zip(reversed(found), reversed(_marks(found))):
+            if (unimportant.isdisjoint(marks)
                     or kept and following is kept[-1] and _introduces(block, following)):
                 kept.append(block)
             following = block
@@ -183,23 +206,24 @@ def unimportant_texts(pages: DataFrame) -> DataFrame:
                                   max((text for *_, text in found), key=len, default=""))
                 # A row without a text counts the pages of a node, one without a node those of
                 # the site.
-                rows.append((site, version, None, None))
+                rows.append((site, version, None, None, 0))
                 nodes = {path: _number(path) for path, *_ in found}
-                rows += [(site, version, node, None) for node in nodes.values()]
-                rows += {(site, version, nodes[path], _number(path, text))
-                         for path, _, text in found}
+                rows += [(site, version, node, None, 0) for node in nodes.values()]
+                rows += {(site, version, nodes[path], mark, int(kind != ""))
+                         for (path, kind, _), marks in zip(found, _marks(found)) for mark in marks}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, pa.int64()) for column in zip(*rows)] if rows
-                else [pa.array([], pa.int64())] * 4, ["site", "version", "node", "text"])
+                else [pa.array([], pa.int64())] * 5, ["site", "version", "node", "text", "inside"])
 
     counts = pages.where("site is not null").select("site", "html").mapInArrow(
-        describe, "site long, version long, node long, text long").distinct().groupBy(
-        "site", "node", "text").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        describe, "site long, version long, node long, text long, inside long").distinct().groupBy(
+        "site", "node", "text", "inside").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     sites = counts.where("node is null").where(F.col("n") >= LEAST_PAGES).select("site")
     nodes = counts.where("node is not null and text is null").where(
         F.col("n") >= LEAST_PAGES).select("site", "node", F.col("n").alias("pages"))
     low = counts.where("text is not null").join(nodes, ["site", "node"]).where(
-        1 - F.log("n") / F.log("pages") < IMPORTANCE)
+        (1 - F.log("n") / F.log("pages") < IMPORTANCE)
+        & ((F.col("inside") == 0) | (F.col("n") > MOST * F.col("pages"))))
     return sites.join(low.groupBy("site").agg(F.collect_list("text").alias("texts")),
                       "site", "left").select("site", F.coalesce("texts", F.array().cast(
                           "array<long>")).alias("texts"))

@@ -25,7 +25,7 @@ from canopy.llm.hashing import in_slices
 from canopy.session import checkpoint_root
 
 #: Code points of a part, and how far it reaches into each neighbour.
-PART, OVERLAP, WIDEN = 1 << 17, 256, 8
+PART, OVERLAP, WIDEN = 1 << 14, 256, 8
 TOKEN_LIMIT = 4096
 BLANK = "▁"
 

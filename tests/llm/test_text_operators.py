@@ -281,3 +281,20 @@ def test_page_text_survives_telling_names():
     for page in (article, f"<div class='with-sidebar'>{article}<div class='ad'>Buy</div></div>"):
         assert text(page) == f"Title\n\n{story}"
     assert text(f"<p>{story}</p><div id='comments'><article>A reader</article></div>") == story
+
+
+def test_page_text_keeps_what_articles_repeat(spark):
+    """Made-up recipes that share ingredients, cells and steps, with a sign-up form in each."""
+    pick, wanted, pages = random.Random(6), {}, []
+    for i in range(60):
+        goods = pick.sample(["Salt", "Flour", "Sugar", "Butter", "Milk", "Eggs"], pick.randint(3, 6))
+        lines = [f"Recipe {i}", *goods, "10 min", "Mix well", prose(12, i), "Serve"][:-1 - i % 2]
+        listed = "".join(f"<li>{g}</li>" for g in lines[1:-2])
+        pages.append((i, f"http://r.example/{i}", "<title>No</title>" + PAGE.format(
+            f"<article><h1>{lines[0]}</h1><ul>{listed}</ul><table><tr><td>{lines[-2]}</td></tr></table>"
+            f"<form><label>Your address</label><p>Get the letter</p></form><p>{lines[-1]}</p></article>"
+        ).split("</head>")[1]))
+        wanted[i] = "\n\n".join(lines)
+    found = by_id(page_text.extract(spark.createDataFrame(
+        pages, "page_id long, url string, html string")), "page_id")
+    assert {i: r["text"] for i, r in found.items()} == wanted
