@@ -45,10 +45,9 @@ def into_blocks(docs: DataFrame, blocks: int) -> DataFrame:
 
     def compress(batches):
         for batch in batches:
-            texts = batch.column(2).to_pylist()
+            packed = [pack_text(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([pack_text(t) for t in texts],
-                                                            pa.binary())],
+                [batch.column(0), batch.column(1), pa.array(packed, pa.binary())],
                 ["block", "doc_id", "text"])
 
     return docs.select(

@@ -85,9 +85,11 @@ def learn(docs: DataFrame, labels: DataFrame, names: list[str]) -> DomainModel |
         sums, texts_of = np.zeros((len(names), BINS), np.int64), np.zeros(len(names), np.int64)
         for batch in batches:
             owner = np.array([names.index(d) for d in batch.column(0).to_pylist()], np.int64)
-            at, counts = word_bins(batch.column(1).to_pylist())
-            np.add.at(sums, (np.repeat(owner, counts), at), 1)
             texts_of += np.bincount(owner, minlength=len(names))
+            for texts in in_slices(t.as_py() for t in batch.column(1)):
+                at, counts = word_bins(texts)
+                np.add.at(sums, (np.repeat(owner[:len(texts)], counts), at), 1)
+                owner = owner[len(texts):]
         for i in range(len(names)):
             used = np.flatnonzero(sums[i])
             yield pa.RecordBatch.from_pydict({
@@ -131,7 +133,7 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS)
     def classify(batches):
         for batch in batches:
             done = 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(t.as_py() for t in batch.column(1)):
                 rows, counts = model.posteriors(texts) if model else (
                     np.full((len(texts), len(names)), 1 / len(names)),
                     np.array([len(t.split()) for t in texts], np.int64))
