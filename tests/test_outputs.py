@@ -111,6 +111,16 @@ def test_failed_build_leaves_previous_build_readable(spark, tmp_path):
     assert store.read("fact_tree_cover_loss").count() == before
 
 
+def test_extent_columns_are_no_year_columns(spark, tmp_path):
+    # a sheet without any yearly column, made up for this test
+    spark.createDataFrame([("A", 1.0)], "country string, extent_2001_ha double").write.parquet(
+        str(tmp_path / "loss_sheet.parquet"))
+    checks = {r.check: r for r in rebuild.validate_wide_inputs(spark, str(tmp_path))
+              .where("table_name = 'loss_sheet'").collect()}
+    assert not checks["required_columns"].passed and checks["numeric_years"].passed
+    assert checks["year_columns"].observed.startswith("2001,2002,")
+
+
 def test_profile_matches_pandas(spark):
     source = data_dir("sf0.01")
     got = jobs.profile_wide(spark, source).toPandas()
