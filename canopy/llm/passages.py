@@ -10,10 +10,12 @@ and one whose anchor is met nowhere else stays; most text is settled so.
 
 What is left are records that share an anchor but not all bytes, such as the edges of a
 copied passage. Their texts are gathered by anchor, with a short mark in place of the anchor
-itself, sorted in shards and turned into Burrows-Wheeler transforms. These are merged by
-interleave refinement: each pass orders all suffixes by two bytes more, moving only shard
-numbers, and marks where neighbours begin to differ. After the passes that a whole string
-takes, each run without such a mark is a repeated string.
+itself; where an anchor has more of them than one task should hold, its strings are dealt out
+one by one, so that only equal ones must meet. The texts are sorted in shards and turned into
+Burrows-Wheeler transforms. These are merged by interleave refinement: each pass orders all
+suffixes by two bytes more, moving only shard numbers, and marks where neighbours begin to
+differ. After the passes that a whole string takes, each run without such a mark is a repeated
+string.
 
 Defined cases: NULL and empty texts, and those under 100 bytes, lose nothing; a removal may
 cut a character in two, so the rest is returned as bytes; of equal ids either may count as
@@ -22,6 +24,9 @@ the earlier one.
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,7 +40,10 @@ PLACE = np.uint64((1 << 30) - 1)
 SHARD = 4096
 #: Bytes that UTF-8 never uses: the end of a text, and the digits of the marks of anchors.
 END, DIGITS, MARK = b"\xff", bytes([0xC0, 0xC1, *range(0xF5, 0xFF)]), 6
-KEEP, REMOVE, COMPARE = 0, 1, 2
+KEEP, REMOVE, COMPARE, SPREAD = 0, 1, 2, 3
+#: Records that a block sends for one anchor, and that one task compares under one, at most.
+#: Beyond the first one record speaks for all, beyond the second their strings are dealt out.
+FEW, CROWD = 64, 1 << 15
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,10 +81,30 @@ def records(texts: list[bytes]) -> dict[str, np.ndarray]:
             "content": substrings.hash(first, first + count + LENGTH - 1)}
 
 
+def one_by_one(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each single string of the records: its record, and its place there."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+@dataclass
+class Pieces:
+    """Parts of records whose strings are compared: the record, the first string's place in it
+    and the number of strings. `dealt` tells which go to which part, `again` which are single
+    strings that the block has earlier."""
+
+    record: np.ndarray
+    offset: np.ndarray
+    count: np.ndarray
+    dealt: list[np.ndarray]
+    again: np.ndarray
+
+
 class Block:
     """The records of a block of documents, in the order of their ids."""
 
-    def __init__(self, table: pa.Table, parts: int):
+    def __init__(self, table: pa.Table, parts: int, few: int):
+        self.parts = parts
         self.ids, self.texts = texts_of(table)
         found, before = [], 0
         for texts in in_slices(self.texts):
@@ -88,31 +116,57 @@ class Block:
             setattr(self, name, np.concatenate([f[name] for f in found]))
         # Later copies inside the block are settled here; the others ask the corpus.
         asking = np.sort(np.unique(self.content, return_index=True)[1])
-        part = (self.anchor[asking] % np.uint64(parts)).astype(np.int64)
-        self.asking = [asking[part == p] for p in range(parts)]
+        _, first, group, size = np.unique(self.anchor[asking], return_index=True,
+                                          return_inverse=True, return_counts=True)
+        speaker = first[group]
+        silent = (size[group] > few) & (speaker != np.arange(len(asking)))
+        self.silent, self.speaker = asking[silent], asking[speaker[silent]]
+        self.stands_for = np.ones(len(self.text), np.int32)
+        self.stands_for[asking] = np.where(size[group] > few, size[group], 1)
+        self.asking = self._deal(asking[~silent], self.anchor[asking[~silent]])
         self.doc = np.array([-2**63 if i is None else i for i in self.ids], np.int64)
 
     def verdicts(self, replies: dict[int, bytes]) -> np.ndarray:
         out = np.full(len(self.text), REMOVE, np.uint8)
         for part, blob in replies.items():
             out[self.asking[part]] = unpack(blob)["verdict"].to_numpy()
+        out[self.silent] = out[self.speaker]
         return out
 
-    def compared(self, verdicts: np.ndarray) -> list[np.ndarray]:
-        return [rows[verdicts[rows] == COMPARE] for rows in self.asking]
-
-
-def judge(table: pa.Table) -> list[np.ndarray]:
+    def _deal(self, rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+        part = (keys % np.uint64(self.parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        return np.split(rows[order], np.searchsorted(part[order], np.arange(1, self.parts)))
+
+    def pieces(self, verdicts: np.ndarray) -> Pieces:
+        whole, crowd = (np.flatnonzero(verdicts == v) for v in (COMPARE, SPREAD))
+        owner, offset = one_by_one(self.count[crowd])
+        single = crowd[owner]
+        first: dict[bytes, int] = {}
+        strings = (self.texts[t][s: s + LENGTH] for t, s in zip(
+            self.text[single].tolist(), (self.start[single] + offset).tolist()))
+        earliest = np.array([first.setdefault(s, i) for i, s in enumerate(strings)], np.int64)
+        new = earliest == np.arange(len(single))
+        keys = np.r_[self.anchor[whole], np.array([zlib.crc32(s) for s in first], np.uint64)]
+        sent = np.r_[np.arange(len(whole)), len(whole) + np.flatnonzero(new)]
+        return Pieces(np.r_[whole, single], np.r_[np.zeros(len(whole), np.int64), offset],
+                      np.r_[self.count[whole], np.ones(len(single), np.int64)],
+                      self._deal(sent, keys), len(whole) + np.flatnonzero(~new))
+
+
+def judge(table: pa.Table, crowd: int) -> list[np.ndarray]:
     """Verdicts on the records that all blocks sent to one part."""
     sent = [unpack(blob.as_py()) for blob in table["sent"]]
-    anchor, content, doc, start = (np.concatenate([s[c].to_numpy() for s in sent])
-                                   for c in ("anchor", "content", "doc", "start"))
+    anchor, content, doc, start, stands_for = (
+        np.concatenate([s[c].to_numpy() for s in sent])
+        for c in ("anchor", "content", "doc", "start", "stands_for"))
     order = np.lexsort((start, doc, content))
     later = np.r_[False, content[order][1:] == content[order][:-1]]
     verdict = np.full(len(order), REMOVE, np.uint8)
-    firsts = order[~later]
-    _, group, size = np.unique(anchor[firsts], return_inverse=True, return_counts=True)
-    verdict[firsts] = np.where(size[group] > 1, COMPARE, KEEP)
+    unsettled = order[~later | (stands_for[order] > 1)]
+    _, group = np.unique(anchor[unsettled], return_inverse=True)
+    size = np.bincount(group, weights=stands_for[unsettled])[group]
+    verdict[unsettled] = np.where(size > crowd, SPREAD, np.where(size > 1, COMPARE, KEEP))
     return np.split(verdict, np.cumsum([s.num_rows for s in sent])[:-1])
 
 
@@ -171,8 +225,7 @@ def compare(table: pa.Table) -> list[np.ndarray]:
         sent["left"].to_pylist(), mark.tolist(), sent["right"].to_pylist())]
     group = equal_strings(pieces, LENGTH - PIECE + MARK)
     sizes = np.array([len(p) + 1 for p in pieces])
-    owner = np.repeat(np.arange(len(pieces)), count)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    owner, offset = one_by_one(count)
     group = group[(np.cumsum(sizes) - sizes)[owner] + offset]
     order = np.lexsort((start[owner] + offset, doc[owner], group))
     later = np.zeros(len(order), bool)
@@ -181,7 +234,7 @@ def compare(table: pa.Table) -> list[np.ndarray]:
     return np.split(later, np.cumsum(count)[rows - 1][:-1])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, few: int = FEW, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, kept, removed): the bytes left, and the spans taken out of each text."""
     parts = block_count(docs)
     blocks = into_blocks(docs, parts)
@@ -204,38 +257,48 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 if k == kind}
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        b = Block(table, parts)
+        b = Block(table, parts, few)
         return letters(key, b.asking, lambda rows: pack(
             anchor=pa.array((b.anchor[rows] >> np.uint64(32)).astype(np.uint32)),
             content=pa.array(b.content[rows]), doc=pa.array(b.doc[b.text[rows]]),
-            start=pa.array(b.start[rows].astype(np.int32))))
+            start=pa.array(b.start[rows].astype(np.int32)),
+            stands_for=pa.array(b.stands_for[rows])))
 
     def ask_again(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        b = Block(table, parts)
-        rows = b.compared(b.verdicts(received(answers, 1)))
-        lead, end = b.start + b.lead, b.start + b.count + LENGTH - 1
-        return letters(key, rows, lambda rows: pack(
-            left=pa.array([b.texts[b.text[r]][b.start[r]: lead[r]] for r in rows], pa.binary()),
-            right=pa.array([b.texts[b.text[r]][lead[r] + PIECE: end[r]] for r in rows],
-                           pa.binary()),
-            anchor=pa.array(b.anchor[rows]), doc=pa.array(b.doc[b.text[rows]]),
-            start=pa.array(b.start[rows].astype(np.int32)), count=pa.array(b.count[rows])))
+        b = Block(table, parts, few)
+        pieces = b.pieces(b.verdicts(received(answers, 1)))
+
+        def write(chosen: np.ndarray) -> bytes:
+            record, count = pieces.record[chosen], pieces.count[chosen]
+            start = b.start[record] + pieces.offset[chosen]
+            lead = b.start[record] + b.lead[record]
+            texts = [b.texts[t] for t in b.text[record].tolist()]
+            return pack(
+                left=pa.array([t[s: m] for t, s, m in zip(texts, start, lead)], pa.binary()),
+                right=pa.array([t[m + PIECE: e] for t, m, e in zip(
+                    texts, lead, start + count + LENGTH - 1)], pa.binary()),
+                anchor=pa.array(b.anchor[record]), doc=pa.array(b.doc[b.text[record]]),
+                start=pa.array(start.astype(np.int32)), count=pa.array(count))
+
+        return letters(key, pieces.dealt, write)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        b = Block(table, parts)
+        b = Block(table, parts, few)
         verdicts = b.verdicts(received(answers, 1))
-        gone = [np.flatnonzero(verdicts == REMOVE)]
-        text, start, count = ([x[gone[0]]] for x in (b.text, b.start, b.count))
-        compared = b.compared(verdicts)
+        gone, pieces = np.flatnonzero(verdicts == REMOVE), b.pieces(verdicts)
+        text, start, count = ([x[gone]] for x in (b.text, b.start, b.count))
+
+        def remove(piece: np.ndarray, offset: np.ndarray | int = 0) -> None:
+            text.append(b.text[pieces.record[piece]])
+            start.append(b.start[pieces.record[piece]] + pieces.offset[piece] + offset)
+            count.append(np.ones(len(piece), np.int64))
+
+        remove(pieces.again)
         for part, blob in received(answers, 2).items():
-            rows = compared[part]
-            owner = np.repeat(rows, b.count[rows])
-            offset = np.arange(len(owner)) - np.repeat(
-                np.cumsum(b.count[rows]) - b.count[rows], b.count[rows])
+            sent = pieces.dealt[part]
+            owner, offset = one_by_one(pieces.count[sent])
             later = unpack(blob)["verdict"].to_numpy(zero_copy_only=False)
-            text.append(b.text[owner[later]])
-            start.append((b.start[owner] + offset)[later])
-            count.append(np.ones(int(later.sum()), np.int64))
+            remove(sent[owner[later]], offset[later])
         text, start, count = map(np.concatenate, (text, start, count))
         order = np.argsort(text, kind="stable")
         bounds = np.searchsorted(text[order], np.arange(len(b.texts) + 1))
@@ -261,7 +324,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                                            ("end", pa.int64())])))})
 
     first = (blocks.groupBy("block").applyInArrow(ask, sent).groupBy("part").applyInArrow(
-        lambda table: replies(table, 1, judge(table)), replied))
+        lambda table: replies(table, 1, judge(table, crowd)), replied))
     second = (blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, sent)
               .groupBy("part").applyInArrow(
         lambda table: replies(table, 2, compare(table)), replied))

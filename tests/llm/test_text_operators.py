@@ -114,21 +114,36 @@ def test_blocks_return_one_link_for_each_two_components(spark):
     assert len(links) == 1 and 36 in links[0]
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    found, seen = by_id(passages.remove_repeats(docs)), set()
-    for i, text in enumerate(TEXTS):
+def check_repeats(found, texts):
+    """Compare the removal with a plain walk through all texts in the order of their ids."""
+    seen = set()
+    for i, text in texts.items():
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for at in range(len(data) - 99):
             if data[at:at + 100] in seen:
                 gone[at:at + 100] = True
             seen.add(data[at:at + 100])
-        row = found[i * 3]
+        row = found[i]
         assert row["kept"] == bytes(b for b, g in zip(data, gone) if not g)
         assert sum(s["end"] - s["start"] for s in row["removed"]) == gone.sum()
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    texts = {i * 3: t for i, t in enumerate(TEXTS)}
+    check_repeats(by_id(passages.remove_repeats(docs)), texts)
+    check_repeats(by_id(passages.remove_repeats(docs, few=1, crowd=1)), texts)
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passage_of_most_documents_in_ever_new_surroundings(spark):
+    shared, rare = prose(30, 8), prose(25, 9)
+    texts = {i: f"{prose(8, i % 6000)} {shared if i % 3 else rare[i % 40:]} {prose(6, i % 700)}"
+             for i in range(9000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    check_repeats(by_id(passages.remove_repeats(docs, few=4, crowd=500)), texts)
+
+
 def test_cut_characters_go_and_replacement_characters_stay(spark):
     whole = "a\ufffdb \ufdd0b\ufdd0a é漢😀 \ufffd"
     cuts = ["漢".encode()[1:] + whole.encode(), whole.encode() + "😀".encode()[:3],
