@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOCS_PER_BLOCK = 4096
+from canopy.llm.hashing import give_back
+
+#: Documents of a block, and bytes of their texts, on average at most.
+DOCS_PER_BLOCK, BYTES_PER_BLOCK = 4096, 32 << 20
 LEVEL = 6
 BLOCK_SCHEMA = "block int, doc_id long, text binary"
 
@@ -35,9 +38,10 @@ def unpack(blob: bytes) -> pa.Table:
     return pa.ipc.open_stream(blob).read_all()
 
 
-def block_count(docs: DataFrame, per_block: int = DOCS_PER_BLOCK) -> int:
-    """How many blocks of about `per_block` documents the table needs."""
-    return max(1, math.ceil(docs.count() / per_block))
+def block_count(docs: DataFrame) -> int:
+    """How many blocks the table needs."""
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return max(1, math.ceil(rows / DOCS_PER_BLOCK), math.ceil(size / BYTES_PER_BLOCK))
 
 
 def into_blocks(docs: DataFrame, blocks: int) -> DataFrame:
@@ -68,6 +72,7 @@ def unpack_text(blob: bytes) -> bytes:
 
 def texts_of(table: pa.Table) -> tuple[list[int | None], list[bytes]]:
     """Ids and texts of a block in ascending order, so that each visit sees the same order."""
+    give_back()
     rows = sorted((i is not None, i or 0, unpack_text(t))
                   for i, t in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     return [i if known else None for known, i, _ in rows], [t for *_, t in rows]

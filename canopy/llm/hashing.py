@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 
 WORDS = 5
 STEP = 0x9E3779B97F4A7C15
@@ -79,6 +82,15 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     return sets
 
 
+def give_back() -> None:
+    """Return freed memory to the machine. Spark keeps Python workers for later tasks, and their
+    allocators would hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_slices(texts: list[bytes], most: int = 1 << 17):
     """Runs of neighbouring texts of about `most` bytes, so that arrays stay small."""
     run, size = [], 0
@@ -90,3 +102,4 @@ def in_slices(texts: list[bytes], most: int = 1 << 17):
             run, size = [], 0
     if run:
         yield run
+    give_back()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.blocks import pack_text, unpack_text
 from canopy.llm.components import connected_components
-from canopy.llm.hashing import constants, in_slices, mix, shingle_sets
+from canopy.llm.hashing import constants, give_back, in_slices, mix, shingle_sets
 from canopy.session import checkpoint_root
 
 LIKENESS = 85
@@ -173,6 +173,7 @@ def _across(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 done += len(texts)
 
     def meet(table: pa.Table) -> pa.Table:
+        give_back()
         ids, component, own = (table[c].to_numpy() for c in ("first", "component", "own"))
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         links = joining_links(ids, component, sets, own == table["low"][0].as_py(),
