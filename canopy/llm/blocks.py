@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.hashing import give_back
-
 #: Documents of a block, and bytes of their texts, on average at most.
 DOCS_PER_BLOCK, BYTES_PER_BLOCK = 4096, 32 << 20
 LEVEL = 6
@@ -72,7 +70,6 @@ def unpack_text(blob: bytes) -> bytes:
 
 def texts_of(table: pa.Table) -> tuple[list[int | None], list[bytes]]:
     """Ids and texts of a block in ascending order, so that each visit sees the same order."""
-    give_back()
     rows = sorted((i is not None, i or 0, unpack_text(t))
                   for i, t in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     return [i if known else None for known, i, _ in rows], [t for *_, t in rows]

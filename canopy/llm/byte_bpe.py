@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from canopy.llm.blocks import block_count, into_blocks, pack, texts_of, unpack
+from canopy.llm.hashing import give_back, tidily
 from canopy.llm.words import SPACED_WORD
 
 #: The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Documents that are decoded together.
+ROWS_AT_ONCE = 1024
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary file: base64 token and rank on each line."""
@@ -88,10 +92,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                          "ids": pa.ListArray.from_arrays(
                              pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))})
 
-    replies = (blocks.groupBy("block").applyInArrow(ask, "block int, part int, words binary")
-               .groupBy("part").applyInArrow(answer, "block int, part int, sizes binary, ids binary"))
+    replies = (blocks.groupBy("block").applyInArrow(
+        lambda key, table: tidily(ask, key, table), "block int, part int, words binary")
+               .groupBy("part").applyInArrow(
+        lambda table: tidily(answer, table), "block int, part int, sizes binary, ids binary"))
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        assemble, "doc_id long, ids array<int>")
+        lambda docs_of, answers: tidily(assemble, docs_of, answers), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -100,12 +106,14 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     at = encoded.columns.index("ids")
 
     def look_up(batches):
-        for batch in batches:
-            token = shared.value.__getitem__
+        token = shared.value.__getitem__
+        for batch in (whole.slice(row, ROWS_AT_ONCE) for whole in batches
+                      for row in range(0, whole.num_rows, ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([b"".join(map(token, ids.values.to_numpy().tolist()))
                                            for ids in batch.column(at)], pa.binary())],
                 [*batch.schema.names, "decoded"])
+        give_back()
 
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
     return encoded.mapInArrow(look_up, schema)

@@ -91,6 +91,14 @@ def give_back() -> None:
         trim(0)
 
 
+def tidily(work, *tables):
+    """What `work` returns for a group, with the memory given back that it no longer needs."""
+    try:
+        return work(*tables)
+    finally:
+        give_back()
+
+
 def in_slices(texts: list[bytes], most: int = 1 << 17):
     """Runs of neighbouring texts of about `most` bytes, so that arrays stay small."""
     run, size = [], 0

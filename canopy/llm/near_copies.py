@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.blocks import pack_text, unpack_text
 from canopy.llm.components import connected_components
-from canopy.llm.hashing import constants, give_back, in_slices, mix, shingle_sets
+from canopy.llm.hashing import constants, in_slices, mix, shingle_sets, tidily
 from canopy.session import checkpoint_root
 
 LIKENESS = 85
@@ -173,7 +173,6 @@ def _across(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 done += len(texts)
 
     def meet(table: pa.Table) -> pa.Table:
-        give_back()
         ids, component, own = (table[c].to_numpy() for c in ("first", "component", "own"))
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         links = joining_links(ids, component, sets, own == table["low"][0].as_py(),
@@ -193,7 +192,8 @@ def _across(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return (rest.join(sets, "first").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .groupBy("leader", "low", "high").applyInArrow(meet, "a long, b long"))
+            .groupBy("leader", "low", "high").applyInArrow(
+                lambda table: tidily(meet, table), "a long, b long"))
 
 
 def near_copies(docs: DataFrame, percent: int = LIKENESS) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.blocks import block_count, into_blocks, pack, texts_of, unpack
-from canopy.llm.hashing import Substrings, in_slices, mix
+from canopy.llm.hashing import Substrings, in_slices, mix, tidily
 
 LENGTH, PIECE = 100, 64
 PLACE = np.uint64((1 << 30) - 1)
@@ -323,13 +323,16 @@ def remove_repeats(docs: DataFrame, few: int = FEW, crowd: int = CROWD) -> DataF
             "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()),
                                                            ("end", pa.int64())])))})
 
-    first = (blocks.groupBy("block").applyInArrow(ask, sent).groupBy("part").applyInArrow(
-        lambda table: replies(table, 1, judge(table, crowd)), replied))
-    second = (blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, sent)
+    first = (blocks.groupBy("block").applyInArrow(lambda key, table: tidily(ask, key, table), sent)
+             .groupBy("part").applyInArrow(
+        lambda table: replies(table, 1, tidily(judge, table, crowd)), replied))
+    second = (blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(
+        lambda key, table, answers: tidily(ask_again, key, table, answers), sent)
               .groupBy("part").applyInArrow(
-        lambda table: replies(table, 2, compare(table)), replied))
+        lambda table: replies(table, 2, tidily(compare, table)), replied))
     return blocks.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
+        lambda table, answers: tidily(cut, table, answers),
+        "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
 def as_text(kept: str) -> Column:
