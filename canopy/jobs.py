@@ -128,7 +128,8 @@ def compare_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_all(spark: SparkSession, source_dir: str) -> DataFrame:
     p, y = _at_latest(spark, source_dir)
-    return tools.compare_all(p.lf, p.pf, p.cf, examples.COUNTRIES, year=y)
+    return tools.compare_all(p.lf, p.pf, p.cf, examples.COUNTRIES, year=y,
+                             of_year=(p.loss_fact([y]), p.primary_fact([y]), p.carbon_fact([y])))
 
 
 def compare_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,8 +485,9 @@ def revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the facts up to 2023 and append 2024, as the yearly data update does."""
+    p, year = _panel(spark, source_dir), examples.FORMAT_YEAR
     return releases.append_year(store_for(spark, source_dir, "yearly").begin(),
-                                _facts(_panel(spark, source_dir)), examples.FORMAT_YEAR)
+                                _facts(p, range(year)), _facts(p, [year]), year)
 
 
 def corrected_release(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -565,8 +567,9 @@ def rate_percentiles_any_span(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ------------------------------------------------------------- profiles, health
 
-def _facts(p: Panel) -> dict[str, DataFrame]:
-    return {FACT_LOSS: p.lf, FACT_PRIMARY: p.pf, FACT_CARBON: p.cf}
+def _facts(p: Panel, years=None) -> dict[str, DataFrame]:
+    return {FACT_LOSS: p.loss_fact(years), FACT_PRIMARY: p.primary_fact(years),
+            FACT_CARBON: p.carbon_fact(years)}
 
 
 def profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:

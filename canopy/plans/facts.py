@@ -99,13 +99,20 @@ class WideRows:
                         F.col("value").alias(self.value)))
 
     def conflicting(self) -> DataFrame:
-        """The long rows, copies included, of each key and year whose wide rows differ."""
+        """The long rows, copies included, of each key and year whose wide rows differ.
+
+        Only keys with several rows can differ. They are found from the key columns alone, so
+        that the values of all other rows are neither compared nor shuffled.
+        """
         if not self.year_columns:
             return self._nothing()
-        keys = (self._resolved_wide().filter(F.size("differing") > 0)
-                .select(*[F.col(k).alias("__" + k) for k in self.key],
-                        F.col("differing").alias("__years")))
+        marked_key = [F.col(k).alias("__" + k) for k in self.key]
         same_key = [F.col(k).eqNullSafe(F.col("__" + k)) for k in self.key]
+        repeated = (self.rows.groupBy(*self.key).agg(F.count(F.lit(1)).alias("__rows"))
+                    .filter(F.col("__rows") > 1).select(*marked_key))
+        several = replace(self, rows=self.rows.join(repeated, same_key, "left_semi"))
+        keys = (several._resolved_wide().filter(F.size("differing") > 0)
+                .select(*marked_key, F.col("differing").alias("__years")))
         suspects = self.rows.join(keys, same_key, "inner")
         ids = self.key + self.shared
         return (unpivot_years(suspects, self.year_columns, ids + ["__years"], self.value)

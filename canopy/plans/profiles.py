@@ -146,10 +146,25 @@ def clean_summary(sheets: Mapping[str, DataFrame], aliases: DataFrame) -> DataFr
 
 # ------------------------------------------------------------------- fact figures
 
+def _grouped(df: DataFrame, **counts) -> DataFrame:
+    """Rows and further counts per country, year and threshold of a fact.
+
+    These groups are few however large the fact is, so distinct values are counted on them.
+    """
+    return df.groupBy("country", "year", "threshold").agg(
+        F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()])
+
+
+def _total(count: str):
+    """A count summed over groups; 0 if there are none."""
+    return F.coalesce(F.sum(count), F.lit(0).cast("bigint"))
+
+
 def table_stats(facts: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([df.agg(F.count(F.lit(1)).alias("rows"),
-                          F.countDistinct("country").alias("countries"),
-                          F.countDistinct("year").alias("years"))
+    return _union([_grouped(df)
+                   .agg(_total("rows").alias("rows"),
+                        F.countDistinct("country").alias("countries"),
+                        F.countDistinct("year").alias("years"))
                    .select(F.lit(name).alias("table_name"), "rows", "countries", "years")
                    for name, df in facts.items()])
 
@@ -177,12 +192,14 @@ def validate_export(facts: Mapping[str, DataFrame],
         measure = MEASURES[name]
         thresholds = (F.lit(None).cast("bigint") if name == config.FACT_PRIMARY
                       else F.countDistinct("threshold"))
-        tropical = (F.count_if(F.col("is_tropical")) if name == config.FACT_PRIMARY
-                    else F.lit(None).cast("bigint"))
-        one = df.agg(F.count(F.lit(1)).alias("total_rows"), F.countDistinct("country").alias("countries"),
-                     F.countDistinct("year").alias("years"), thresholds.alias("thresholds"),
-                     tropical.alias("tropical_rows"),
-                     F.count_if(F.col(measure).isNull()).alias("nulls"))
+        counts = {"nulls": F.count_if(F.col(measure).isNull())}
+        tropical = F.lit(None).cast("bigint")
+        if name == config.FACT_PRIMARY:
+            counts["tropical"], tropical = F.count_if(F.col("is_tropical")), _total("tropical")
+        one = _grouped(df, **counts).agg(
+            _total("rows").alias("total_rows"), F.countDistinct("country").alias("countries"),
+            F.countDistinct("year").alias("years"), thresholds.alias("thresholds"),
+            tropical.alias("tropical_rows"), _total("nulls").alias("nulls"))
         parts.append(one.select(
             F.lit(name).alias("table_name"), "total_rows", "countries", "years", "thresholds",
             "tropical_rows", "nulls",
@@ -195,26 +212,27 @@ def transform_stats(facts: Mapping[str, DataFrame], inputs: Mapping[str, DataFra
     """Rows in and out, distinct countries and years, NULLs and status counts per build."""
     parts = []
     for name, df in facts.items():
-        measure = MEASURES[name]
-        aggs = [F.count(F.lit(1)).alias("output_rows"),
+        counts = {"null_values": F.count_if(F.col(MEASURES[name]).isNull())}
+        aggs = [_total("rows").alias("output_rows"),
                 F.countDistinct("country").alias("unique_countries"),
                 F.countDistinct("year").alias("unique_years"),
-                F.count_if(F.col(measure).isNull()).alias("null_values")]
+                _total("null_values").alias("null_values")]
         stats = ["input_rows", "output_rows", "unique_countries", "unique_years", "null_values"]
         if name == config.FACT_LOSS:
             aggs.append(F.countDistinct("threshold").alias("unique_thresholds"))
             stats.append("unique_thresholds")
         if name == config.FACT_PRIMARY:
-            aggs.append(F.countDistinct(F.when(F.col("is_tropical"), F.col("country")))
+            counts["tropical"] = F.count_if(F.col("is_tropical"))
+            aggs.append(F.countDistinct(F.when(F.col("tropical") > 0, F.col("country")))
                         .alias("tropical_countries"))
             stats.append("tropical_countries")
         if name == config.FACT_CARBON:
-            status = F.col("carbon_flux_status")
-            aggs += [F.count_if(status == "SINK").alias("sink_rows"),
-                     F.count_if(status == "SOURCE").alias("source_rows"),
-                     F.count_if(status == "NEUTRAL").alias("neutral_rows")]
-            stats += ["sink_rows", "source_rows", "neutral_rows"]
-        out = df.agg(*aggs).withColumn("table_name", F.lit(name))
+            for status in ("SINK", "SOURCE", "NEUTRAL"):
+                stat = f"{status.lower()}_rows"
+                counts[stat] = F.count_if(F.col("carbon_flux_status") == status)
+                aggs.append(_total(stat).alias(stat))
+                stats.append(stat)
+        out = _grouped(df, **counts).agg(*aggs).withColumn("table_name", F.lit(name))
         rows_in = (inputs[name].agg(F.count(F.lit(1)).alias("input_rows"))
                    .withColumn("table_name", F.lit(name)))
         one = out.join(rows_in, "table_name")
@@ -227,9 +245,9 @@ def dataset_summary(facts: Mapping[str, DataFrame], members: DataFrame) -> DataF
     names = members.select(F.col("country").alias("__member")).dropDuplicates()
     parts = []
     for name, df in facts.items():
-        marked = df.join(names, df["country"] == names["__member"], "left")
+        marked = _grouped(df).join(names, F.col("country") == F.col("__member"), "left")
         one = marked.agg(
-            F.count(F.lit(1)).alias("rows"), F.min("year").alias("min_year"),
+            _total("rows").alias("rows"), F.min("year").alias("min_year"),
             F.max("year").alias("max_year"), F.countDistinct("country").alias("countries"),
             F.countDistinct("__member").alias("member_countries"),
             F.array_join(F.array_sort(F.collect_set("threshold")).cast("array<string>"), ",")

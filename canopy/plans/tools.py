@@ -228,8 +228,12 @@ def compare_ratio(compared: DataFrame) -> DataFrame:
 
 
 def compare_all(lf: DataFrame, pf: DataFrame, cf: DataFrame, countries: Sequence[str],
-                year: int | None = None, threshold: int = T30) -> DataFrame:
-    """Listed countries found in any fact, three rows each: loss, primary, carbon."""
+                year: int | None = None, threshold: int = T30,
+                of_year: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Listed countries found in any fact, three rows each: loss, primary, carbon.
+
+    ``of_year`` may hold the three facts with the rows of ``year`` only, if those are cheaper.
+    """
     names = _country_list(countries)
 
     def listed(df: DataFrame) -> DataFrame:
@@ -241,7 +245,7 @@ def compare_all(lf: DataFrame, pf: DataFrame, cf: DataFrame, countries: Sequence
     grid = found.select("country", F.explode(metric_names).alias("metric"))
     values = None
     for metric in ("loss", "primary", "carbon"):
-        rows, column = _metric_rows(metric, lf, pf, cf, threshold)
+        rows, column = _metric_rows(metric, *(of_year or (lf, pf, cf)), threshold)
         part = (at_year(listed(rows), lf, year).groupBy("country")
                 .agg(F.sum(column).alias("value"))
                 .select("country", F.lit(metric).alias("metric"), "value"))
