@@ -20,10 +20,16 @@ from canopy.sources.tables import is_folder
 from canopy.sources.yearly import YearlyTable
 
 
+#: Part files of one delivery are applied together up to this size.
+BYTES_PER_BATCH = 1 << 30
+
+
 def revision_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
-                    files_per_batch: int = 1) -> DataFrame:
-    reader = (spark.readStream.schema(REVISIONS_SCHEMA)
-              .option("maxFilesPerTrigger", int(files_per_batch)))
+                    files_per_batch: int | None = 1) -> DataFrame:
+    """Corrections in order of arrival; without ``files_per_batch`` as many files as fit a batch."""
+    reader = spark.readStream.schema(REVISIONS_SCHEMA)
+    reader = (reader.option("maxBytesPerTrigger", str(BYTES_PER_BATCH)) if files_per_batch is None
+              else reader.option("maxFilesPerTrigger", int(files_per_batch)))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(landing_dir)
@@ -33,7 +39,7 @@ def delivered_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revisions table of a delivery as a stream, be it one file or a folder of part files."""
     table = f"{source_dir.rstrip('/')}/loss_revisions.parquet"
     if is_folder(spark, table):
-        return revision_stream(spark, table)
+        return revision_stream(spark, table, files_per_batch=None)
     return revision_stream(spark, source_dir, "loss_revisions.parquet")
 
 
