@@ -40,10 +40,13 @@ def loss_outliers(lf: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
     """
     key = [*UNIT, "threshold"]
     series = _finite(lf).groupBy(*key).agg(F.collect_list(F.struct("year", LOSS)).alias("series"))
-    series = series.withColumn("sorted", F.array_sort(F.col("series")[LOSS])).withColumn(
+    series = series.withColumn("sorted", F.sort_array(F.col("series")[LOSS])).withColumn(
         "median_loss", _median_of_sorted("sorted"))
-    series = series.withColumn("apart", F.array_sort(F.transform(
-        F.col("series")[LOSS], lambda v: F.abs(v - F.col("median_loss"))))).withColumn(
+    # The median is repeated beside the values, as a function over them would find it anew for each.
+    pairs = F.arrays_zip(F.col("series")[LOSS].alias("loss"), F.array_repeat(
+        "median_loss", F.size("series")).alias("median"))
+    series = series.withColumn("apart", F.sort_array(F.transform(
+        pairs, lambda p: F.abs(p["loss"] - p["median"])))).withColumn(
         "deviation", _median_of_sorted("apart")).where("deviation > 0")
     score = NORMAL_SHARE * (F.col(LOSS) - F.col("median_loss")) / F.col("deviation")
     return (series.select(*key, "median_loss", "deviation", F.inline("series"))
@@ -96,8 +99,8 @@ def robust_trend(lf: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame
         return F.transform(later, lambda b: (b["v"] - a["v"]) / (b["year"] - a["year"]))
 
     found = series.where(F.size("s") >= LEAST_TREND_YEARS).select(
-        "level", *UNIT, F.array_sort(F.col("s")["v"]).alias("sorted"),
-        F.array_sort(F.flatten(F.transform("s", slopes_from))).alias("slopes"))
+        "level", *UNIT, F.sort_array(F.col("s")["v"]).alias("sorted"),
+        F.sort_array(F.flatten(F.transform("s", slopes_from))).alias("slopes"))
     found = found.select("level", *UNIT, _median_of_sorted("slopes").alias("slope"),
                          _median_of_sorted("sorted").alias("median_loss"),
                          F.size("sorted").alias("years"))
