@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.operators.sieve import PASSES, mark_passing
 from canopy.plans.facts import (LOSS_COLUMNS, LOSS_KEY, LOSS_VALUES, UNIT, WideRows, finish_loss,
                                 loss_rows)
 from canopy.session import checkpoint_root
@@ -95,25 +96,30 @@ def bring_up_to(table: YearlyTable, sheet: DataFrame, aliases: DataFrame) -> Dat
     rows = loss_rows(sheet, aliases)
     digests = unit_digests(rows.rows)
     if not table.exists():
-        fact = finish_loss(rows.resolved())
+        fact = finish_loss(rows.resolved(for_writing=True))
         note = _keep(table, {"digests": digests, "quarantine": _conflicts(rows)})
-        table.update(fact, None, note)
-        differing = _differences(table.read().limit(0), table.read()).checkpoint()
+        table.update(fact, None, note, as_dealt=True)
+        differing = _differences(table.read().limit(0), table.read())
     else:
         known = spark.read.parquet(table.note["digests"])
         changed = changed_units(known, digests).checkpoint()
         redone = replace(rows, rows=_of_units(rows.rows, changed, "left_semi"))
-        fact = finish_loss(redone.resolved())
-        stored = table.read()
-        differing = _differences(_of_units(stored, changed, "left_semi"), fact).checkpoint()
+        fact = finish_loss(redone.resolved(for_writing=True))
+        # Only rows that may belong to a changed unit are moved; the others stay where they lie.
+        stored = mark_passing(table.read(), changed, UNIT, changed.count())
+        near = stored.where(PASSES).drop(PASSES)
+        differing = _differences(_of_units(near, changed, "left_semi"), fact).checkpoint()
         if not changed.isEmpty():
             years = [r.year for r in differing.where("changed_rows > 0").select("year").distinct()
                      .collect()]
             note = _keep(table, {"digests": digests, "quarantine": _of_units(
                 quarantine(table), changed, "left_anti").unionByName(_conflicts(redone))})
             of_years = F.col("year").isin(years)
-            table.update(_of_units(stored.where(of_years), changed, "left_anti").unionByName(
-                fact.where(of_years)) if years else None, years, note)
+            kept = stored.where(of_years & ~F.col(PASSES)).drop(PASSES).unionByName(
+                _of_units(near.where(of_years), changed, "left_anti").hint(
+                    "rebalance", F.col("year")))
+            table.update(kept.unionByName(fact.where(of_years)) if years else None, years, note,
+                         as_dealt=True)
     return differing.groupBy(*UNIT).agg(
         *[F.sum(c).alias(c) for c in (*REPORT, "loss_before", "loss_after")]).where(
         "changed_rows > 0")
