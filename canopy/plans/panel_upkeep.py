@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions import labels
+from canopy.operators.sieve import PASSES, mark_passing
 from canopy.plans.facts import LOSS_KEY, with_facts
 from canopy.plans.profiles import country_panel
 from canopy.plans.revisions import CLEAN_REVISIONS
@@ -38,12 +39,8 @@ def _exact(value: Column) -> Column:
 
 def write_panel(table: YearlyTable, lf: DataFrame) -> None:
     """Write the panel of a loss fact without corrections, with the exact sums beside it."""
-    sums = lf.groupBy(*GROUP).agg(
-        F.sum(_exact(F.col(LOSS))).cast(EXACT).alias("exact_loss"),
-        F.count(_exact(F.col(LOSS))).alias("cells"))
-    same = [F.col(c).eqNullSafe(F.col("__" + c)) for c in GROUP]
-    sums = sums.withColumnsRenamed({c: "__" + c for c in GROUP})
-    panel = country_panel(lf).join(sums, same).drop(*["__" + c for c in GROUP])
+    exact = _exact(F.col(LOSS))
+    panel = country_panel(lf, exact_loss=F.sum(exact).cast(EXACT), cells=F.count(exact))
     table.update(panel, None, {"log": []})
 
 
@@ -55,8 +52,11 @@ def movements(lf: DataFrame, revisions: DataFrame, applied: list[str]) -> DataFr
     """
     best = F.struct("delivered_at", "revision_id", F.col(LOSS).alias("value"))
     turn = F.when(F.col("batch").isin(applied), F.lit("")).otherwise(F.concat(F.lit("b"), "batch"))
-    per_batch = revisions.groupBy(*LOSS_KEY, turn.alias("turn")).agg(F.max(best).alias("best"))
-    known = lf.select(*LOSS_KEY, F.col(LOSS).alias("delivered")).join(per_batch, LOSS_KEY)
+    per_batch = revisions.groupBy(*LOSS_KEY, turn.alias("turn")).agg(
+        F.max(best).alias("best")).checkpoint()
+    cells = mark_passing(lf.select(*LOSS_KEY, F.col(LOSS).alias("delivered")), per_batch, LOSS_KEY,
+                         per_batch.count())
+    known = cells.where(PASSES).drop(PASSES).join(per_batch, LOSS_KEY)
     order = Window.partitionBy(*LOSS_KEY).orderBy("turn")
     now = F.max("best").over(order.rowsBetween(Window.unboundedPreceding, 0))
     before = F.max("best").over(order.rowsBetween(Window.unboundedPreceding, -1))

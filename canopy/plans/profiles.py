@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import config
@@ -282,18 +282,21 @@ def stats_adhoc(df: DataFrame, measure: str, group_by: Sequence[str],
         F.count(F.lit(1)).alias("rows"))
 
 
-def country_panel(lf: DataFrame) -> DataFrame:
-    """Country-level panel rolled up from the units, with rate and flag of the sums."""
+def country_panel(lf: DataFrame, **more: Column) -> DataFrame:
+    """Country-level panel rolled up from the units, with rate and flag of the sums.
+
+    ``more`` names further aggregates to take in the same pass.
+    """
     agg = lf.groupBy("country", "year", "threshold").agg(
         F.sum("tree_cover_loss_ha").alias("tree_cover_loss_ha"),
         F.sum("extent_2000_ha").alias("extent_2000_ha"),
         F.sum("extent_2010_ha").alias("extent_2010_ha"), F.sum("area_ha").alias("area_ha"),
-        F.count(F.lit(1)).alias("units"))
+        F.count(F.lit(1)).alias("units"), *[c.alias(name) for name, c in more.items()])
     loss = F.col("tree_cover_loss_ha")
     return agg.select("country", "year", "threshold", "tree_cover_loss_ha", "extent_2000_ha",
                       "extent_2010_ha", "area_ha", "units",
                       labels.percent_of(loss, F.col("extent_2000_ha")).alias("loss_rate_pct"),
-                      labels.quality_flag(loss).alias("data_quality_flag"))
+                      labels.quality_flag(loss).alias("data_quality_flag"), *more)
 
 
 def rate_quantiles(lf: DataFrame, threshold: int = config.DEFAULT_THRESHOLD,
