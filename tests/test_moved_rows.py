@@ -6,7 +6,7 @@ The small tables built here are made up for the tests.
 from pyspark.sql import functions as F
 
 from canopy.plans import history, profiles, redelivery
-from canopy.plans.facts import Panel
+from canopy.plans.facts import UNIT, Panel, WideRows
 from canopy.sources.sheets import REVISIONS_SCHEMA
 from canopy.sources.yearly import YearlyTable
 from canopy.streaming.revisions import revision_stream
@@ -57,3 +57,17 @@ def test_part_files_of_a_delivery_are_one_batch(spark, tmp_path):
      .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
      .start().awaitTermination())
     assert len([n for n in batches if n]) == 1
+
+
+def test_only_repeated_keys_are_compared_for_a_written_fact(spark):
+    # unit 7 comes twice alike, unit 8 with two values for 2002, one row has no names at all
+    rows = [(f"u{i}", 1.0, float(i), None) for i in range(2000)] + [
+        ("u7", 1.0, 7.0, None), ("u8", 1.0, 8.0, 5.0), (None, 1.0, 3.0, None)]
+    sheet = spark.createDataFrame(rows, "subnational2 string, area_ha double, a double, b double")
+    wide = WideRows(sheet.selectExpr("'A' country", "'p' subnational1", "*"), UNIT, ["area_ha"],
+                    {2001: "a", 2002: "b"}, "loss")
+    written, compared = wide.resolved(for_writing=True), wide.resolved()
+    assert written.count() == 2 * 2001 - 1
+    assert written.exceptAll(compared).count() == compared.exceptAll(written).count() == 0
+    assert [r.loss for r in wide.conflicting(for_writing=True).orderBy("loss").collect()] == [None, 5.0]
+    assert 4 <= wide._repeated().rows.count() < 200
