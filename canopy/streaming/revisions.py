@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from canopy.plans.revisions import clean_revisions, merge_into
+from canopy.functions.names import clean_country
+from canopy.plans.revisions import merge_into
 from canopy.sources.sheets import REVISIONS_SCHEMA
 from canopy.sources.tables import is_folder
 from canopy.sources.yearly import YearlyTable
@@ -55,8 +56,7 @@ def start_revision_merge(stream: DataFrame, aliases: DataFrame, table: YearlyTab
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        revisions = clean_revisions(batch, aliases)
-        merge_into(table, revisions, f"{rejected_dir}/batch={batch_id}")
+        merge_into(table, clean_country(batch, aliases), f"{rejected_dir}/batch={batch_id}")
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_location))

@@ -5,8 +5,8 @@ The small tables built here are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from canopy.plans import history, profiles, redelivery
-from canopy.plans.facts import UNIT, Panel, WideRows
+from canopy.plans import history, profiles, redelivery, revisions
+from canopy.plans.facts import LOSS_KEY, UNIT, Panel, WideRows
 from canopy.sources.sheets import REVISIONS_SCHEMA
 from canopy.sources.yearly import YearlyTable
 from canopy.streaming.revisions import revision_stream
@@ -71,3 +71,20 @@ def test_only_repeated_keys_are_compared_for_a_written_fact(spark):
     assert written.exceptAll(compared).count() == compared.exceptAll(written).count() == 0
     assert [r.loss for r in wide.conflicting(for_writing=True).orderBy("loss").collect()] == [None, 5.0]
     assert 4 <= wide._repeated().rows.count() < 200
+
+
+def test_repeated_corrections_of_unknown_cells_are_rejected_once(spark, tmp_path):
+    lf = Panel(spark, data_dir("sf0.001")).lf.where("threshold = 30")
+    table = YearlyTable(spark, str(tmp_path / "lf"))
+    table.update(lf.selectExpr("*", "cast(null as long) last_revision_id",
+                               "cast(null as timestamp) revised_at"), None, {})
+    known = lf.select(*LOSS_KEY).where("year = 2010").first()
+    row = [1, None, known.country, known.subnational1, known.subnational2, 30, 2010, 4.5, "b"]
+    lost = [2, None, "Nowhere", "x", "y", 30, 2010, 1.0, "b"]
+    sent = spark.createDataFrame([row, row, lost, lost], REVISIONS_SCHEMA).withColumn(
+        "delivered_at", F.lit("2024-01-01").cast("timestamp"))
+    revisions.merge_into(table, sent, str(tmp_path / "rejected"))
+    assert [r.revision_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [2]
+    assert [r.tree_cover_loss_ha for r in
+            table.read().where("last_revision_id is not null").collect()] == [4.5]
+    assert table.read().count() == lf.count()
