@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canopy.plans import history, profiles, redelivery, revisions
 from canopy.plans.facts import LOSS_KEY, UNIT, Panel, WideRows
 from canopy.sources.sheets import REVISIONS_SCHEMA
+from canopy.sources.tables import joins_where_units_lie
 from canopy.sources.yearly import YearlyTable
 from canopy.streaming.revisions import revision_stream
 from tests.support import data_dir
@@ -59,6 +60,13 @@ def test_part_files_of_a_delivery_are_one_batch(spark, tmp_path):
     assert len([n for n in batches if n]) == 1
 
 
+def _dealt(df):
+    """The keys by which the plan deals rows to tasks."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("hashpartitioning(")[1] for line in plan.splitlines()
+            if "Exchange hashpartitioning(" in line]
+
+
 def test_only_repeated_keys_are_compared_for_a_written_fact(spark):
     # unit 7 comes twice alike, unit 8 with two values for 2002, one row has no names at all
     rows = [(f"u{i}", 1.0, float(i), None) for i in range(2000)] + [
@@ -88,3 +96,16 @@ def test_repeated_corrections_of_unknown_cells_are_rejected_once(spark, tmp_path
     assert [r.tree_cover_loss_ha for r in
             table.read().where("last_revision_id is not null").collect()] == [4.5]
     assert table.read().count() == lf.count()
+
+
+def test_views_join_facts_where_their_units_lie(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_unit = spark.range(9).selectExpr("id unit").groupBy("unit").count().selectExpr(
+            "unit", "explode(array(2001, 2002)) year")
+        other = spark.range(9).selectExpr("id unit", "2001 year")
+        with joins_where_units_lie(spark):
+            assert not [keys for keys in _dealt(by_unit.join(other, ["unit", "year"])) if "year" in keys]
+        assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
