@@ -14,6 +14,8 @@ from canopy.plans.profiles import country_panel
 
 LEVELS = ("world", "country", "province", "unit")
 SMALL_PART = 0.25
+#: Units that one task of the unit panel folds, counted once for each fact that has them.
+UNITS_PER_TASK = 8_000
 
 
 def admin_drilldown(lf: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -59,11 +61,13 @@ def small_high_rate(lf: DataFrame, year: int | None, threshold: int = DEFAULT_TH
 
 
 def unit_panel(lf: DataFrame, pf: DataFrame, cf: DataFrame, members: DataFrame,
-               threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+               threshold: int = DEFAULT_THRESHOLD, units: int | None = None) -> DataFrame:
     """The three facts side by side, one row per unit and year that any of them has.
 
     The facts are stacked and folded instead of joined, so their rows move once, dealt by
-    unit, which also serves the history columns.
+    unit, which also serves the history columns. ``units`` is about how many units the facts
+    have together; it keeps the tasks small however many there are. Their bytes would not do:
+    the rows of a unit compress so well that few bytes need much memory.
     """
     at = F.col("threshold") == threshold
     values = {"loss": "tree_cover_loss_ha", "extent_2000": "extent_2000_ha"}, {
@@ -75,7 +79,9 @@ def unit_panel(lf: DataFrame, pf: DataFrame, cf: DataFrame, members: DataFrame,
                     F.lit(True).alias(flag))
         for fact, columns, flag in zip((lf.where(at), pf, cf.where(at)), values, flags)])
     measures = [name for columns in values for name in columns]
-    rows = stacked.repartition(*UNIT).groupBy(*UNIT, "year").agg(
+    dealt = (stacked.repartition(*UNIT) if units is None
+             else stacked.repartition(units // UNITS_PER_TASK + 1, *UNIT))
+    rows = dealt.groupBy(*UNIT, "year").agg(
         *[F.max(c).alias(c) for c in measures],
         *[F.coalesce(F.max(flag), F.lit(False)).alias(flag) for flag in flags])
     history = Window.partitionBy(*UNIT).orderBy("year")

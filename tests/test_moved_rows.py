@@ -5,7 +5,7 @@ The small tables built here are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from canopy.plans import history, profiles, redelivery, revisions
+from canopy.plans import areas, history, profiles, redelivery, revisions
 from canopy.plans.facts import LOSS_KEY, UNIT, Panel, WideRows
 from canopy.sources.sheets import REVISIONS_SCHEMA
 from canopy.sources.tables import joins_where_units_lie
@@ -109,3 +109,12 @@ def test_views_join_facts_where_their_units_lie(spark):
         assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tasks_of_the_unit_panel_stay_small(spark):
+    p = Panel(spark, data_dir("sf0.001"))
+    parts = 40
+    panel = areas.unit_panel(p.lf, p.pf, p.cf, p.members, units=parts * areas.UNITS_PER_TASK)
+    assert [keys for keys in _dealt(panel) if f", {parts + 1})" in keys]
+    plain = areas.unit_panel(p.lf, p.pf, p.cf, p.members)
+    assert panel.exceptAll(plain).count() == plain.exceptAll(panel).count() == 0
